@@ -19,8 +19,8 @@ BYTE_ORDER_MARK = "﻿"
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _BARE = r'(?:[^",][^,]*+)?+'
 _FIELD = f"({_QUOTED}|{_BARE})"
-THREE_FIELDS = f"^{_FIELD},{_FIELD},{_FIELD}$"
-WHOLE_NUMBER = r"^-?[0-9]+$"
+THREE_FIELDS = f"^{_FIELD},{_FIELD},{_FIELD}\\z"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,7 +37,7 @@ def clean_line(line: Column | str, line_no: Column | str) -> Column:
 
 def _unquote(field: Column) -> Column:
     """Content of a parsed field: outer quotes removed, doubled quotes halved; '' is NULL."""
-    inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
+    inner = F.regexp_extract(field, r'(?s)^"(.*)"\z', 1)
     content = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
     return F.when(content == "", F.lit(None).cast("string")).otherwise(content)
 

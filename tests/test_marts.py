@@ -14,35 +14,6 @@ from dealflow.plans import marts
 D = dt.date
 
 
-@pytest.fixture(scope="module")
-def fixture_rows(spark):
-    """Small staging rows covering each rule; set 'faulty' rows break the checks."""
-    customers = spark.createDataFrame([
-        (1, "Ada", "Stone", "clean"), (2, "Bo", "Reed", "clean"), (3, "Cy", "Vale", "clean"),
-        (4, None, "Moss", "faulty"), (5, "Di", "Hale, Jr.", "faulty"),
-        (6, "Ed", "Lowe", "faulty"), (6, "Eve", "Lowe", "faulty"),
-    ], "customer_id bigint, first_name string, last_name string, set string")
-    orders = spark.createDataFrame([
-        (1, 1, D(2024, 8, 29), "completed", "clean"), (2, 1, D(2024, 8, 30), "placed", "clean"),
-        (3, 2, D(2024, 8, 30), "shipped", "clean"), (4, 2, D(2024, 8, 31), "return_pending", "clean"),
-        (5, 1, D(2024, 9, 1), "returned", "clean"), (6, 1, D(2024, 9, 2), "completed", "faulty"),
-        (7, 99, D(2024, 9, 2), "placed", "faulty"), (8, 4, D(2024, 9, 2), "placed", "faulty"),
-        (9, 5, D(2024, 9, 2), "cancelled", "faulty"), (10, None, D(2024, 9, 2), None, "faulty"),
-        (11, 6, D(2024, 9, 2), "shipped", "faulty"), (12, 2, D(2024, 9, 2), "completed", "faulty"),
-    ], "order_id bigint, customer_id bigint, order_date date, status string, set string")
-    payments = spark.createDataFrame([
-        (1, "credit_card", Decimal("10.00"), "clean"), (1, "credit_card", Decimal("2.00"), "clean"),
-        (1, "coupon", Decimal("0.25"), "clean"), (2, "bank_transfer", Decimal("7.40"), "clean"),
-        (3, "gift_card", Decimal("3.00"), "clean"), (3, "store_credit", Decimal("4.00"), "clean"),
-        (4, "coupon", Decimal("0.00"), "clean"), (5, "credit_card", Decimal("-1.25"), "clean"),
-        (7, "credit_card", Decimal("1.00"), "faulty"), (8, "coupon", Decimal("1.00"), "faulty"),
-        (9, "gift_card", Decimal("1.00"), "faulty"), (10, None, Decimal("1.00"), "faulty"),
-        (11, "credit_card", Decimal("1.00"), "faulty"), (12, "credit_card", None, "faulty"),
-        (77, "coupon", Decimal("5.00"), "faulty"),
-    ], "order_id bigint, payment_method string, amount decimal(18,2), set string")
-    return customers, orders, payments
-
-
 def _clean(df):
     return df.where("set = 'clean'").drop("set")
 

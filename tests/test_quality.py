@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from conftest import assert_same_rows
-from test_marts import fixture_rows  # noqa: F401  (shared fixture)
 
 from dealflow.jobs import quality as jobs
 from dealflow.plans import checks, marts
@@ -44,17 +43,17 @@ def _suite(fixture, which):
     return checks.check_marts(marts.deal_mart(orders, payments, customers), om, marts.customer_mart(customers, om))
 
 
-def test_faulty_rows_fail_the_listed_checks(spark, fixture_rows):  # noqa: F811
+def test_faulty_rows_fail_the_listed_checks(spark, fixture_rows):
     got = {(r.model, r.column, r.check): r.failures for r in _suite(fixture_rows, "'clean','faulty'").collect()}
     assert got == EXPECTED_FAULTY
 
 
-def test_clean_rows_pass_every_check(spark, fixture_rows):  # noqa: F811
+def test_clean_rows_pass_every_check(spark, fixture_rows):
     rows = _suite(fixture_rows, "'clean'").collect()
     assert len(rows) == 25 and all(r.passed for r in rows)
 
 
-def test_quarantine_tags(spark, fixture_rows):  # noqa: F811
+def test_quarantine_tags(spark, fixture_rows):
     customers, orders, payments = (d.drop("set") for d in fixture_rows)
     rows = checks.quarantine(marts.deal_mart(orders, payments, customers), customers).collect()
     by_order = {}
