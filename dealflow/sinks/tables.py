@@ -22,7 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealflow.operators.versions import latest_by_key
+from dealflow.operators.versions import latest_by_key, version_history
 
 _VERSION_PREFIX = "v="
 _SUCCESS = "_SUCCESS"
@@ -141,3 +141,28 @@ class KeyedTable(VersionedTable):
         current = self.read()
         combined = changes if current is None else current.unionByName(changes)
         return self.write(latest_by_key(combined, self.keys, self.order_by))
+
+
+class HistoryTable(VersionedTable):
+    """A versioned table of row versions with the span in which each was current."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, version_col: str):
+        super().__init__(spark, path)
+        self.key = key
+        self.version_col = version_col
+
+    def merge(self, versions: DataFrame) -> DataFrame:
+        """Add new versions, closing the span of the version each one supersedes.
+
+        Only keys that received new versions are recomputed; the history of all other
+        keys is carried over as stored.
+        """
+        current = self.read()
+        if current is None:
+            return self.write(version_history(versions, self.key, self.version_col))
+        touched = versions.select(self.key).distinct()
+        untouched = current.join(touched, self.key, "left_anti")
+        redo = (current.join(touched, self.key, "left_semi")
+                .drop("valid_to", "is_current").withColumnRenamed("valid_from", self.version_col))
+        redone = version_history(redo.unionByName(versions), self.key, self.version_col)
+        return self.write(untouched.unionByName(redone))

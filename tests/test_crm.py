@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 import pytest
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 
 from dealflow.functions.deal import deal_payload
 from dealflow.jobs import crm as jobs

@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 
 from dealflow.jobs import marts as jobs
 from dealflow.plans import marts
@@ -82,7 +82,7 @@ def test_against_reference_sql(spark, request, which, job, sql):
 
 
 def test_deal_mart_is_partition_count_independent(spark, small_dir):
-    from conftest import normalized
+    from rowcompare import normalized
     a = normalized(jobs.deal_mart(spark, small_dir).collect())
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 
 from dealflow.jobs import quality as jobs
 from dealflow.plans import checks, marts

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 
 from dealflow.jobs import files as file_jobs
 from dealflow.jobs import reports as jobs
