@@ -60,7 +60,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/dealflow/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-class _Files:
+class FileListing:
     """Minimal listing through the Hadoop file system of the session, so paths may be
     local, HDFS or object-store URIs alike."""
 
@@ -89,7 +89,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._files = _Files(spark)
+        self._files = FileListing(spark)
 
     def _versions(self) -> list[int]:
         out = []
