@@ -13,10 +13,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+from rowcompare import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
+
+def data_dir(name: str) -> str:
+    """A table-set folder (``sf0.001``, ``sf0.01``, ``sf0.1``, ``odd``) under ``TEST_DATA_DIR``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
 
 TABLES = ("shop_customers", "shop_orders", "shop_payments", "deal_lines", "deal_pages", "deal_sends")
 

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
-from rowcompare import duck_rows
+from rowcompare import data_dir, duck_rows
 
 from dealflow.jobs import analytics as jobs
 from dealflow.plans.marts import CURRENT_ORDERS_SQL, DEAL_MART_CLEAN_SQL
