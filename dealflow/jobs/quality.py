@@ -7,16 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from dealflow.operators import quality
 from dealflow.plans import checks, marts
 from dealflow.schemas import ORDER_STATUSES
-from dealflow.sinks.tables import fresh_dir, materialize
+from dealflow.sinks.tables import cut_lineage, fresh_dir, materialize
 from dealflow.sources.extracts import Extracts, staging_from_dir
 
 
 def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 25 declared checks of the three marts built from all rows as given."""
+    """The 25 declared checks of the three marts built from all rows as given.
+
+    As in the daily job, the marts are stored first and the checks then read the
+    stored Parquet tables, so each check scans only the columns it tests instead of
+    recomputing a mart's joins and shuffles.
+    """
     stg = staging_from_dir(spark, source_dir)
-    order_mart = marts.order_mart(stg.orders, stg.payments)
-    return checks.check_marts(marts.deal_mart(stg.orders, stg.payments, stg.customers),
-                              order_mart, marts.customer_mart(stg.customers, order_mart))
+    run = fresh_dir(spark, "check_suite")
+    order_mart = materialize(marts.order_mart(stg.orders, stg.payments), f"{run}/order_mart")
+    deal_mart = materialize(marts.deal_mart(stg.orders, stg.payments, stg.customers), f"{run}/deal_mart")
+    customer_mart = materialize(marts.customer_mart(stg.customers, order_mart), f"{run}/customer_mart")
+    return checks.check_marts(deal_mart, order_mart, customer_mart)
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,7 +55,8 @@ def deal_mart_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns both stored tables read back together.
     """
     stg = staging_from_dir(spark, source_dir)
-    tagged = checks.quarantine(marts.deal_mart(stg.orders, stg.payments, stg.customers), stg.customers)
+    deal_mart = cut_lineage(marts.deal_mart(stg.orders, stg.payments, stg.customers))
+    tagged = checks.quarantine(deal_mart, stg.customers)
     run = fresh_dir(spark, "deal_mart_quarantine")
     stored = materialize(tagged, f"{run}/tagged")
     publishable = materialize(stored.where("publishable"), f"{run}/publishable")

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealflow.functions.deal import ident
 from dealflow.schemas import MONEY, PAYMENT_METHODS
 
 
@@ -22,8 +23,10 @@ def method_amount(method: str, method_col: str = "payment_method", amount_col: s
     Other methods, NULL included, contribute 0; a NULL amount with this method is
     skipped, so the sum is NULL only when every term is NULL.
     """
-    term = F.when(F.col(method_col) == F.lit(method), F.col(amount_col)).otherwise(F.lit(0).cast(MONEY))
-    return F.sum(term).cast(MONEY)
+    if "'" in method or "\\" in method:
+        raise ValueError(f"unsupported payment method name {method!r}")
+    return F.expr(f"CAST(SUM(CASE WHEN {ident(method_col)} = '{method}' THEN {ident(amount_col)} "
+                  f"ELSE CAST(0 AS {MONEY.simpleString()}) END) AS {MONEY.simpleString()})")
 
 
 def payment_totals(payments: DataFrame, methods: Sequence[str] = PAYMENT_METHODS,
@@ -35,10 +38,8 @@ def payment_totals(payments: DataFrame, methods: Sequence[str] = PAYMENT_METHODS
     and NULL when all amounts are NULL. NULL keys form one group.
     """
     aggs = [method_amount(m).alias(f"{m}_amount") for m in methods]
-    total = F.sum("amount")
-    if multiplier != 1:
-        total = total * F.lit(multiplier)
-    aggs.append(total.cast(MONEY).alias(total_name))
+    total = "SUM(`amount`)" if multiplier == 1 else f"SUM(`amount`) * {int(multiplier)}"
+    aggs.append(F.expr(f"CAST({total} AS {MONEY.simpleString()})").alias(total_name))
     return payments.groupBy(key).agg(*aggs)
 
 

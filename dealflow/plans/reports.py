@@ -21,6 +21,7 @@ from dealflow.plans.marts import (
     DEDUP_PAYMENTS_SQL,
 )
 from dealflow.schemas import MONEY, ORDER_STATUSES, PAYMENT_METHODS
+from dealflow.sinks.tables import cut_lineage
 from dealflow.sources.deal_files import classify_deal_lines
 
 
@@ -110,7 +111,8 @@ def refund_summary_monthly(payments: DataFrame) -> DataFrame:
 
 def customer_order_sequence(deals: DataFrame) -> DataFrame:
     """Each customer's orders numbered in time, with running deal value and gaps in days."""
-    rows = deals.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "order_date", "deal_value")
+    rows = cut_lineage(deals.where(F.col("customer_id").isNotNull())
+                       .select("order_id", "customer_id", "order_date", "deal_value"))
     seq = running_sequence(rows, entity="customer_id", day="order_date", tiebreak="order_id", value="deal_value")
     return seq.select("order_id", "customer_id", "order_date", "order_rank", "running_value", "days_since_previous")
 

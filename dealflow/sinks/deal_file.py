@@ -8,29 +8,30 @@ unquoted field; spaces are kept. Each line ends with LF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.functions.deal import whole_value
+from dealflow.functions.deal import ident, whole_value, whole_value_sql
 from dealflow.operators.ordering import number_rows, write_sorted
 
 
-def csv_field(value: Column) -> Column:
-    """One CSV field for a string column."""
-    special = (value.contains(",") | value.contains('"') | value.contains("\r") | value.contains("\n")
-               | (value == ""))
-    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(value.isNull(), F.lit("")).when(special, quoted).otherwise(value)
+def csv_field_sql(value: str) -> str:
+    """SQL for one CSV field of a string expression (characters written with ``chr``)."""
+    special = " OR ".join(f"instr({value}, chr({c})) > 0" for c in (44, 34, 13, 10))
+    quoted = f"concat(chr(34), replace({value}, chr(34), concat(chr(34), chr(34))), chr(34))"
+    return f"CASE WHEN {value} IS NULL THEN '' WHEN {special} OR {value} = '' THEN {quoted} ELSE {value} END"
 
 
-def deal_line(title: Column, status: Column, value: Column) -> Column:
-    return F.concat_ws(",", csv_field(title), csv_field(status), F.coalesce(value.cast("string"), F.lit("")))
+def deal_line_sql(title: str, status: str, value: str) -> str:
+    """SQL for a deal file line: title, status and whole value, comma-separated."""
+    return (f"concat({csv_field_sql(title)}, ',', {csv_field_sql(status)}, ',', "
+            f"coalesce(CAST({value} AS STRING), ''))")
 
 
 def export_lines(deal_rows: DataFrame) -> DataFrame:
     """``order_id`` and the CSV ``line`` of each deal mart row."""
-    value = whole_value("deal_value")
-    return deal_rows.select("order_id", deal_line(F.col("deal_title"), F.col("deal_status"), value).alias("line"))
+    line = deal_line_sql(ident("deal_title"), ident("deal_status"), f"({whole_value_sql(ident('deal_value'))})")
+    return deal_rows.select("order_id", F.expr(line).alias("line"))
 
 
 def write_deal_file(deal_rows: DataFrame, path: str) -> str:

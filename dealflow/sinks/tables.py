@@ -166,3 +166,14 @@ class HistoryTable(VersionedTable):
                 .drop("valid_to", "is_current").withColumnRenamed("valid_from", self.version_col))
         redone = version_history(redo.unionByName(versions), self.key, self.version_col)
         return self.write(untouched.unionByName(redone))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+
+    Used where one result feeds several branches, so each branch reads stored rows
+    instead of recomputing the joins and shuffles behind them. The copy is reliable
+    (it survives lost executors), unlike a local checkpoint.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)

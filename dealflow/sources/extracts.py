@@ -22,10 +22,13 @@ def table_path(source_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, source_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read one raw table, projected and cast to its declared schema."""
+    """Read one raw table with its declared schema.
+
+    Giving the schema up front skips schema discovery from file footers and fixes
+    the column types whatever the files carry.
+    """
     schema = schema or RAW_TABLES[name]
-    df = spark.read.parquet(table_path(source_dir, name))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).parquet(table_path(source_dir, name))
 
 
 @dataclass(frozen=True)
@@ -73,20 +76,15 @@ class Staging:
 
 
 def staging(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> Staging:
-    """Narrow the raw extracts to the staging relations read by the marts.
+    """Narrow the raw extracts (already typed by their declared schemas) to the
+    staging relations read by the marts.
 
     No filtering, trimming, case change or de-duplication: repeats and NULLs stay.
     """
     return Staging(
-        orders=orders.select(
-            F.col("order_id").cast("bigint"), F.col("customer_id").cast("bigint"),
-            F.col("order_date").cast("date"), F.col("status").cast("string")),
-        payments=payments.select(
-            F.col("order_id").cast("bigint"), F.col("payment_method").cast("string"),
-            F.col("amount").cast("decimal(18,2)")),
-        customers=customers.select(
-            F.col("customer_id").cast("bigint"), F.col("first_name").cast("string"),
-            F.col("last_name").cast("string")),
+        orders=orders.select("order_id", "customer_id", "order_date", "status"),
+        payments=payments.select("order_id", "payment_method", "amount"),
+        customers=customers.select("customer_id", "first_name", "last_name"),
     )
 
 
