@@ -244,3 +244,16 @@ select order_id, '{{"title":' || {_json_string_sql('title')} || ',"status":' ||
        || ',"value":' || coalesce(cast(value as varchar), 'null') || '}}' as payload
 from d
 """
+
+
+def listing_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing replies with code 200 whose body is not valid JSON, kept aside with their text."""
+    pages = Extracts(spark, source_dir).deal_pages
+    bad = listing.parse_pages(pages).where("quarantined").select("page_id")
+    return pages.join(bad, "page_id", "left_semi").select("page_id", "listing_id", "start_cursor", "fetched_at",
+                                                         "body")
+
+
+LISTING_QUARANTINE_SQL = """
+select page_id, listing_id, start_cursor, fetched_at, body from deal_pages where http_code = 200 and not json_valid(body)
+"""

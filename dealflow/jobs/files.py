@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealflow.plans import marts
 from dealflow.sinks.deal_file import read_deal_file, sorted_deals, write_deal_file
 from dealflow.sinks.tables import HistoryTable, fresh_dir, materialize, work_dir
-from dealflow.sources.deal_files import import_deal_lines
+from dealflow.sources.deal_files import CLASSIFIED_DEAL_LINES_SQL, classify_deal_lines, import_deal_lines
 from dealflow.sources.extracts import Extracts, staging_from_dir
 
 
@@ -82,3 +82,21 @@ select customer_id, first_name, last_name, email, updated_at as valid_from,
        lead(updated_at) over (partition by customer_id order by updated_at) is null as is_current
 from v
 """
+
+
+def deal_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Malformed received deal lines with their raw text, for correction and resend."""
+    parsed = classify_deal_lines(Extracts(spark, source_dir).deal_lines)
+    return parsed.where("malformed").select("line_id", "file_name", "line_no", "line", "received_at")
+
+
+def _deal_line_quarantine_sql() -> str:
+    return f"""
+select c.line_id, c.file_name, c.line_no, l.line, c.received_at
+from ({CLASSIFIED_DEAL_LINES_SQL}) c
+join (select distinct on (line_id) line_id, line from deal_lines) l on c.line_id = l.line_id
+where c.malformed
+"""
+
+
+DEAL_LINE_QUARANTINE_SQL = _deal_line_quarantine_sql()

@@ -61,11 +61,15 @@ class BatchLog:
     def has(self, part: str, batch_id: int) -> bool:
         return batch_id in self._committed(part)
 
+    def new_folder(self, part: str, batch_id: int) -> str:
+        """A fresh folder for ``part`` of ``batch_id``, for writers that store their own output."""
+        return f"{self.path}/{part}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
     def append(self, part: str, batch_id: int, df: DataFrame) -> None:
         """Write ``df`` as ``part`` of ``batch_id`` unless that batch is already committed."""
         if self.has(part, batch_id):
             return
-        df.write.parquet(f"{self.path}/{part}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        df.write.parquet(self.new_folder(part, batch_id))
 
     def read(self, part: str, schema: T.StructType | str) -> DataFrame:
         """All committed batches of ``part``, or an empty frame of ``schema``."""

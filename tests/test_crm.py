@@ -76,3 +76,9 @@ def test_crawl_follows_cursors(spark):
     assert got == {1: (3, 5, True), 2: (2, 2, False), 3: (0, 0, False)}
     deals = {(r.listing_id, r.deal_id) for r in listing.deal_list(df).collect()}
     assert deals == {(1, 1), (1, 2), (1, 3), (1, 4), (1, 5), (2, 7), (2, 8)}
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_listing_quarantine(spark, request, which):
+    source_dir = request.getfixturevalue(which)
+    assert_same_rows(jobs.listing_quarantine(spark, source_dir), jobs.LISTING_QUARANTINE_SQL, source_dir)

@@ -101,3 +101,9 @@ def test_range_predicates_cover_every_row_once(spark):
     for p in preds:
         seen += [r.order_id for r in df.where(p).collect()]
     assert sorted(seen, key=lambda v: (v is None, v or 0)) == sorted(values, key=lambda v: (v is None, v or 0))
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_deal_line_quarantine(spark, request, which):
+    source_dir = request.getfixturevalue(which)
+    assert_same_rows(jobs.deal_line_quarantine(spark, source_dir), jobs.DEAL_LINE_QUARANTINE_SQL, source_dir)

@@ -106,3 +106,44 @@ def test_replayed_batch_writes_nothing(spark, tmp_out):
     log.append("x", 0, spark.range(3))
     log.append("x", 0, spark.range(5))
     assert log.read("x", "id long").count() == 3
+
+
+def test_stream_publish_waits_for_payment_and_never_resends(spark, tmp_out):
+    import glob
+    import json as _json
+
+    from test_publish import ScriptedCrm, Tokens
+
+    from dealflow.streaming.publish import publish_stream, publishable_deals_of, published, touched_orders
+
+    # Made-up shop rows: order 1 arrives before its payment; order 2 comes with one.
+    t = dt.datetime
+    customers = spark.createDataFrame([(7, "Ada", "Stone", None, dt.date(2023, 1, 1), t(2023, 1, 1))],
+                                      "customer_id bigint, first_name string, last_name string, email string, "
+                                      "signup_date date, updated_at timestamp")
+    o1 = (1, 7, dt.date(2024, 1, 1), "placed", t(2024, 1, 1, 1), t(2024, 1, 1, 2))
+    o2 = (2, 7, dt.date(2024, 1, 1), "completed", t(2024, 1, 1, 3), t(2024, 1, 1, 4))
+    p2 = (20, 2, "coupon", Decimal("3.20"), t(2024, 1, 1, 3), t(2024, 1, 1, 4))
+    p1 = (10, 1, "credit_card", Decimal("5.00"), t(2024, 1, 2, 3), t(2024, 1, 2, 4))
+    osrc, psrc = os.path.join(tmp_out, "orders"), os.path.join(tmp_out, "payments")
+    _write_parts(spark, [[o1, o2]], SHOP_ORDERS, osrc, ["a"])
+    _write_parts(spark, [[p2]], SHOP_PAYMENTS, psrc, ["a"])
+    record = os.path.join(tmp_out, "calls")
+    os.makedirs(record)
+    log, checkpoint = streams.stream_paths(spark, os.path.join(tmp_out, "job"))
+
+    def run():
+        orders = spark.read.schema(SHOP_ORDERS).parquet(osrc)
+        payments = spark.read.schema(SHOP_PAYMENTS).parquet(psrc)
+        touched = touched_orders(stream_table(spark, osrc, SHOP_ORDERS), stream_table(spark, psrc, SHOP_PAYMENTS))
+        publish_stream(touched, publishable_deals_of(orders, payments, customers), ScriptedCrm(record, {}), Tokens(),
+                       log, checkpoint)
+
+    run()
+    assert {r.order_id: r.value for r in published(log).collect()} == {2: 6}
+    _write_parts(spark, [[p1]], SHOP_PAYMENTS, psrc, ["b"])
+    run()
+    run()
+    assert {r.order_id: r.value for r in published(log).collect()} == {2: 6, 1: 10}
+    calls = [_json.load(open(f)) for f in glob.glob(os.path.join(record, "*.jsonl"))]
+    assert len(calls) == 2
