@@ -22,7 +22,14 @@ def payment_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_deal_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_deal_summary(_clean_deals(Extracts(spark, source_dir)))
+    """Deal counts and values per customer over the clean deals.
+
+    Current customers are one row per id, so the clean deal mart's customer join
+    neither adds nor drops deals; the summary is taken from order deals directly.
+    """
+    ex = Extracts(spark, source_dir)
+    return reports.customer_deal_summary(marts.order_deals(marts.current_orders(ex.orders),
+                                                           dedup_payments(ex.payments)))
 
 
 def top_customers_by_value(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,6 +27,9 @@ def running_sequence(df: DataFrame, entity: str, day: str, tiebreak: str, value:
       NULL for the first row.
     """
     value_type = df.schema[value].dataType
+    # Shuffle by block explicitly: input hash-partitioned by entity alone would
+    # satisfy the block windows below and keep a hot entity in a single task.
+    df = df.repartition(entity, day)
     blocks = (df.groupBy(entity, day)
               .agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"), F.count(value).alias("_nn")))
     before = Window.partitionBy(entity).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)

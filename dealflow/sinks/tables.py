@@ -169,11 +169,15 @@ class HistoryTable(VersionedTable):
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+    """Store ``df`` once as Parquet in the shared folder and continue from that copy.
 
     Used where one result feeds several branches, so each branch reads stored rows
-    instead of recomputing the joins and shuffles behind them. The copy is reliable
-    (it survives lost executors), unlike a local checkpoint.
+    (only the columns it needs) instead of recomputing the joins and shuffles behind
+    them. Unlike ``checkpoint()``, the copy carries no partitioning, so a later join
+    or window shuffles by its own keys and adaptive execution can still split a hot
+    key; unlike a local checkpoint, it survives lost executors.
     """
-    storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
