@@ -101,3 +101,50 @@ select customer_id, first_name, last_name, last_name || ' ' || first_name as dea
 VALUE_TO_INT_SQL = """
 select order_id, deal_value, cast(round(deal_value, 0) as integer) as value from ({deal_mart})
 """.format(deal_mart=marts.DEAL_MART_SQL)
+
+
+def deal_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deal mart narrowed to what the CRM receives: title, status and whole value."""
+    return deal_mart(spark, source_dir).select(F.col("deal_title").alias("title"),
+                                               F.col("deal_status").alias("status"),
+                                               whole_value("deal_value").alias("value"))
+
+
+def orders_with_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order row with its per-method amounts and doubled total; unpaid orders keep NULLs."""
+    stg = staging_from_dir(spark, source_dir)
+    return marts.attach_payments(stg.orders, payment_totals(stg.payments))
+
+
+def orders_with_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order row with the names of each customer row of its customer id."""
+    stg = staging_from_dir(spark, source_dir)
+    return marts.attach_customers(stg.orders, stg.customers).select(
+        "order_id", "customer_id", "order_date", "status", "first_name", "last_name")
+
+
+def payment_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order id of the payments, twice the sum of all its amounts."""
+    payments = Extracts(spark, source_dir).payments
+    return payment_totals(payments.select("order_id", "payment_method", "amount"), methods=())
+
+
+DEAL_PROJECTION_SQL = """
+select deal_title as title, deal_status as status, cast(round(deal_value, 0) as integer) as value from ({deal_mart})
+""".format(deal_mart=marts.DEAL_MART_SQL)
+
+ORDERS_WITH_PAYMENTS_SQL = """
+with p as ({pivot})
+select o.order_id, o.customer_id, o.order_date, o.status, p.credit_card_amount, p.coupon_amount,
+       p.bank_transfer_amount, p.gift_card_amount, p.total_amount
+from shop_orders o left join p on o.order_id = p.order_id
+""".format(pivot=marts.PAYMENT_METHOD_PIVOT_SQL)
+
+ORDERS_WITH_CUSTOMERS_SQL = """
+select o.order_id, o.customer_id, o.order_date, o.status, c.first_name, c.last_name
+from shop_orders o left join shop_customers c on o.customer_id = c.customer_id
+"""
+
+PAYMENT_TOTAL_SQL = """
+select order_id, cast(sum(amount) * 2 as decimal(18,2)) as total_amount from shop_payments group by order_id
+"""

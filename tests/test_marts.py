@@ -75,6 +75,10 @@ def test_order_mart_law(spark, fixture_rows):
     (jobs.status_map, jobs.STATUS_MAP_SQL),
     (jobs.deal_title_by_customer, jobs.DEAL_TITLE_SQL),
     (jobs.value_to_int, jobs.VALUE_TO_INT_SQL),
+    (jobs.deal_projection, jobs.DEAL_PROJECTION_SQL),
+    (jobs.orders_with_payments, jobs.ORDERS_WITH_PAYMENTS_SQL),
+    (jobs.orders_with_customers, jobs.ORDERS_WITH_CUSTOMERS_SQL),
+    (jobs.payment_total, jobs.PAYMENT_TOTAL_SQL),
 ])
 def test_against_reference_sql(spark, request, which, job, sql):
     source_dir = request.getfixturevalue(which)
