@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealflow import __version__
 from dealflow.operators.versions import latest_by_key, version_history
 
 _VERSION_PREFIX = "v="
@@ -49,9 +50,11 @@ def _scope_key(parts: Sequence[str]) -> str:
 def work_dir(spark: SparkSession, name: str, *scope: str) -> str:
     """A durable folder for one job and scope (for example its source folder).
 
-    Reruns of the same job over the same scope find their earlier state here.
+    Reruns of the same job over the same scope find their earlier state here. The
+    library version is part of the key, so state written in an older layout is
+    never read back by newer code.
     """
-    return f"{storage_root(spark)}/dealflow/{name}/{_scope_key(scope) if scope else 'default'}"
+    return f"{storage_root(spark)}/dealflow/{name}/{_scope_key((__version__, *scope))}"
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
