@@ -18,6 +18,7 @@ from dealflow.sinks.tables import materialize
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and store its result."""
     parser = argparse.ArgumentParser(prog="python -m dealflow", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", help="job as <module>.<function>, e.g. marts.deal_mart")

@@ -19,14 +19,17 @@ def todays_deals(deal_rows: DataFrame) -> DataFrame:
 
 
 def load_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each logged create request marked loaded or failed, with the reply text of failures."""
     return sends.load_outcomes(Extracts(spark, source_dir).deal_sends)
 
 
 def send_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per daily publish run: requests, traced orders, loads, failures, missing replies, token resends."""
     return sends.send_run_summary(Extracts(spark, source_dir).deal_sends)
 
 
 def duplicate_remote_deals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose deal the CRM created more than once because publishing reran."""
     return sends.duplicate_remote_deals(Extracts(spark, source_dir).deal_sends)
 
 
@@ -51,14 +54,17 @@ def deal_json_payload(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def deal_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One typed row per remote deal per listing run, parsed from the usable listing replies."""
     return listing.deal_list(Extracts(spark, source_dir).deal_pages)
 
 
 def remote_deal_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest known state of every remote deal over all listing runs."""
     return listing.remote_deal_latest(Extracts(spark, source_dir).deal_pages)
 
 
 def deal_listing_crawl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listing run: pages followed from offset 0, deals on them, and whether it completed."""
     return listing.crawl_listings(Extracts(spark, source_dir).deal_pages)
 
 
@@ -95,7 +101,7 @@ def remote_local_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(F.col("local_count") != F.col("remote_count")))
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 LOAD_OUTCOMES_SQL = """
 select send_id, order_id, run_date, http_code,

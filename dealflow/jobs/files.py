@@ -46,7 +46,7 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
                                          "valid_from", "valid_to", "is_current")
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 
 def _csv_field_sql(c: str) -> str:

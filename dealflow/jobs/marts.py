@@ -23,11 +23,13 @@ def deal_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order row with its plain payment total and four per-method amounts."""
     stg = staging_from_dir(spark, source_dir)
     return marts.order_mart(stg.orders, stg.payments)
 
 
 def customer_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer row with first and latest order date, order count and total order amount."""
     stg = staging_from_dir(spark, source_dir)
     return marts.customer_mart(stg.customers, marts.order_mart(stg.orders, stg.payments))
 
@@ -64,6 +66,7 @@ def value_to_int(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per payment id: redelivered copies removed so each payment counts once."""
     return dedup_payments(Extracts(spark, source_dir).payments)
 
 

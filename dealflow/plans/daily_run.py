@@ -46,6 +46,7 @@ def _deals_for_publishing(deal_mart: DataFrame) -> DataFrame:
 def run_daily(spark: SparkSession, orders: DataFrame, payments: DataFrame, customers: DataFrame, run_dir: str,
               transport: crm.Transport, tokens: crm.TokenProvider, run_date: str | None = None,
               parallelism: int | None = None) -> DailyRun:
+    """Build, store and check the marts; export and publish only when every check passes."""
     deal = materialize(marts.deal_mart(orders, payments, customers), f"{run_dir}/marts/deal_mart")
     order = materialize(marts.order_mart(orders, payments), f"{run_dir}/marts/order_mart")
     customer = materialize(marts.customer_mart(customers, order), f"{run_dir}/marts/customer_mart")

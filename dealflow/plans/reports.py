@@ -222,7 +222,7 @@ def customer_name_quality(customers: DataFrame) -> DataFrame:
     return counts.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 
 
-# Reference SQL (DuckDB) for the reports, over the raw tables.
+# Equivalent SQL (DuckDB) for the reports, over the raw tables.
 
 DEAL_VALUE_BY_STATUS_DAY_SQL = f"""
 select order_date, deal_status, count(*) as deals, cast(sum(deal_value) as decimal(18,2)) as deal_value_sum

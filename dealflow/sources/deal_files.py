@@ -39,7 +39,7 @@ def _unquote_sql(f: str) -> str:
             f"else {f} end, '')")
 
 
-# Reference SQL (DuckDB): classification of every distinct line.
+# Equivalent SQL (DuckDB): classification of every distinct line.
 CLASSIFIED_DEAL_LINES_SQL = f"""
 with l as (select * exclude (rn) from (select *, row_number() over (partition by line_id) as rn from deal_lines) where rn = 1),
 c as (select line_id, file_name, line_no, received_at,

@@ -17,6 +17,7 @@ from dealflow.schemas import RAW_TABLES
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Location of a raw table in a source folder."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -89,5 +90,6 @@ def staging(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> Sta
 
 
 def staging_from_dir(spark: SparkSession, source_dir: str) -> Staging:
+    """The staging relations of the raw tables in ``source_dir``."""
     ex = Extracts(spark, source_dir)
     return staging(ex.orders, ex.payments, ex.customers)

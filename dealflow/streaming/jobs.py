@@ -42,6 +42,7 @@ def payment_totals_stream(payments: DataFrame, log: BatchLog, checkpoint: str, d
 
 
 def payment_totals_result(log: BatchLog) -> DataFrame:
+    """Per-order totals merged from the batch log."""
     schema = ("order_id long, " + ", ".join(f"{c} decimal(18,2)" for c in METHOD_SUMS)
               + ", total_amount decimal(18,2), payments long")
     parts = log.read("totals", schema)
@@ -64,6 +65,7 @@ def order_state_stream(orders: DataFrame, log: BatchLog, checkpoint: str, dedup_
 
 
 def order_state_result(log: BatchLog) -> DataFrame:
+    """Current row per order merged from the batch log."""
     versions = log.read("versions", SHOP_ORDERS)
     return latest_by_key(versions, "order_id", "updated_at").select(*SHOP_ORDERS.fieldNames())
 
@@ -82,17 +84,19 @@ def daily_payments_stream(payments: DataFrame, log: BatchLog, checkpoint: str, d
     def handle(batch: DataFrame, batch_id: int) -> None:
         day = utc_day("paid_at")
         close = utc_day_start(F.date_add(day, 1)) + F.expr(f"INTERVAL {ON_TIME_HOURS} HOURS")
-        tagged = batch.withColumn("pay_day", day).withColumn("on_time", F.col("loaded_at") <= close)
+        tagged = batch.withColumn("pay_day", day).withColumn("on_time", F.col("loaded_at") <= close).persist()
         log.append("late", batch_id, tagged.where(~F.col("on_time")).drop("on_time"))
         log.append("days", batch_id, tagged.groupBy("pay_day").agg(
             F.count_if("on_time").alias("payments"),
             F.sum(F.when(F.col("on_time"), F.col("amount"))).cast(MONEY).alias("amount_sum"),
             F.count_if(~F.col("on_time")).alias("dropped_late")))
+        tagged.unpersist()
 
     run_available(distinct, handle, checkpoint)
 
 
 def daily_payments_result(log: BatchLog) -> DataFrame:
+    """Per-day totals merged from the batch log."""
     parts = log.read("days", "pay_day date, payments long, amount_sum decimal(18,2), dropped_late long")
     return (parts.groupBy("pay_day")
             .agg(F.sum("payments").cast("bigint").alias("payments"), _sum_nullable("amount_sum"),
@@ -106,16 +110,18 @@ def deal_lines_stream(lines: DataFrame, log: BatchLog, checkpoint: str, dedup_de
     distinct = lines.withWatermark("received_at", dedup_delay).dropDuplicates(["line_id", "received_at"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = import_deal_lines(batch).cache()
+        batch.persist()
+        parsed = import_deal_lines(batch)
         log.append("deals", batch_id, parsed.where(~F.col("malformed")))
         log.append("quarantine", batch_id, parsed.where(F.col("malformed")).join(
             batch.select("line_id", "line").dropDuplicates(["line_id"]), "line_id", "left"))
-        parsed.unpersist()
+        batch.unpersist()
 
     run_available(distinct, handle, checkpoint)
 
 
 def deal_lines_result(log: BatchLog) -> DataFrame:
+    """Imported and quarantined lines merged from the batch log."""
     schema = "line_id long, file_name string, line_no int, title string, status string, value int, malformed boolean"
     good = log.read("deals", schema)
     bad = log.read("quarantine", schema + ", line string").drop("line")

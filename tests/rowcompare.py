@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run in DuckDB over the same tables."""
+"""Compare a Spark result with equivalent SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ TABLES = ("shop_customers", "shop_orders", "shop_payments", "deal_lines", "deal_
 
 
 def duck_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
-    """Run reference SQL in DuckDB over the raw tables of ``source_dir``."""
+    """Run equivalent SQL in DuckDB over the raw tables of ``source_dir``."""
     import duckdb
 
     con = duckdb.connect()

@@ -27,7 +27,7 @@ from dealflow.operators import listing
     (jobs.deal_lookup, jobs.DEAL_LOOKUP_SQL),
     (jobs.remote_local_reconcile, jobs.REMOTE_LOCAL_RECONCILE_SQL),
 ])
-def test_against_reference_sql(spark, request, which, job, sql):
+def test_against_equivalent_sql(spark, request, which, job, sql):
     source_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, source_dir), sql, source_dir)
 

@@ -24,7 +24,7 @@ from dealflow.sources.deal_files import import_deal_lines
     (jobs.model_materialize, jobs.MODEL_MATERIALIZE_SQL),
     (jobs.customer_history, jobs.CUSTOMER_HISTORY_SQL),
 ])
-def test_against_reference_sql(spark, request, which, job, sql):
+def test_against_equivalent_sql(spark, request, which, job, sql):
     source_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, source_dir), sql, source_dir)
 

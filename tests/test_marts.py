@@ -1,4 +1,4 @@
-"""The marts against hand-built rows and against their reference SQL."""
+"""The marts against hand-built rows and against their equivalent SQL."""
 
 from __future__ import annotations
 
@@ -80,7 +80,7 @@ def test_order_mart_law(spark, fixture_rows):
     (jobs.orders_with_customers, jobs.ORDERS_WITH_CUSTOMERS_SQL),
     (jobs.payment_total, jobs.PAYMENT_TOTAL_SQL),
 ])
-def test_against_reference_sql(spark, request, which, job, sql):
+def test_against_equivalent_sql(spark, request, which, job, sql):
     source_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, source_dir), sql, source_dir)
 

@@ -1,4 +1,4 @@
-"""Data checks: failing cases on hand-built rows and agreement with reference SQL."""
+"""Data checks: failing cases on hand-built rows and agreement with equivalent SQL."""
 
 from __future__ import annotations
 
@@ -77,6 +77,6 @@ def test_quarantine_tags(spark, fixture_rows):
     (jobs.check_relationships, jobs.CHECK_RELATIONSHIPS_SQL),
     (jobs.deal_mart_quarantine, checks.DEAL_MART_QUARANTINE_SQL),
 ])
-def test_against_reference_sql(spark, request, which, job, sql):
+def test_against_equivalent_sql(spark, request, which, job, sql):
     source_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, source_dir), sql, source_dir)

@@ -1,4 +1,4 @@
-"""Reports and the deal-line parser against reference SQL and hand-built lines."""
+"""Reports and the deal-line parser against equivalent SQL and hand-built lines."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ from dealflow.sources import deal_files
     (jobs.customer_name_quality, reports.CUSTOMER_NAME_QUALITY_SQL),
     (file_jobs.deal_csv_import, deal_files.DEAL_CSV_IMPORT_SQL),
 ])
-def test_against_reference_sql(spark, request, which, job, sql):
+def test_against_equivalent_sql(spark, request, which, job, sql):
     source_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, source_dir), sql, source_dir)
 

@@ -24,7 +24,7 @@ from dealflow.streaming.batches import stream_table
     (jobs.order_status_stream_latest, jobs.ORDER_STATUS_STREAM_LATEST_SQL),
     (jobs.daily_payments_watermarked, jobs.DAILY_PAYMENTS_WATERMARKED_SQL),
 ])
-def test_against_reference_sql(spark, request, which, job, sql):
+def test_against_equivalent_sql(spark, request, which, job, sql):
     source_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, source_dir), sql, source_dir)
     assert_same_rows(job(spark, source_dir), sql, source_dir)  # a rerun resumes and adds nothing
