@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealflow.functions.deal import deal_payload, whole_value
 from dealflow.operators import listing, sends
 from dealflow.plans import marts
-from dealflow.sinks.tables import materialize, work_dir
+from dealflow.sinks.tables import fresh_dir, materialize, work_dir
 from dealflow.sources.extracts import Extracts, staging_from_dir
 
 
@@ -54,8 +54,14 @@ def deal_json_payload(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def deal_list(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One typed row per remote deal per listing run, parsed from the usable listing replies."""
-    return listing.deal_list(Extracts(spark, source_dir).deal_pages)
+    """One typed row per remote deal per listing run, parsed from the usable listing replies.
+
+    Replies with code 200 whose body is not valid JSON are stored in a quarantine
+    table for refetching.
+    """
+    pages = Extracts(spark, source_dir).deal_pages
+    materialize(listing_quarantine(spark, source_dir), f"{fresh_dir(spark, 'deal_list')}/quarantine")
+    return listing.deal_list(pages)
 
 
 def remote_deal_latest(spark: SparkSession, source_dir: str) -> DataFrame:

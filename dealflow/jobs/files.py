@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.plans import marts
+from dealflow.plans.file_load import import_and_quarantine
 from dealflow.sinks.deal_file import read_deal_file, sorted_deals, write_deal_file
 from dealflow.sinks.tables import HistoryTable, fresh_dir, materialize, work_dir
-from dealflow.sources.deal_files import CLASSIFIED_DEAL_LINES_SQL, classify_deal_lines, import_deal_lines
+from dealflow.sources.deal_files import CLASSIFIED_DEAL_LINES_SQL, classify_deal_lines
 from dealflow.sources.extracts import Extracts, staging_from_dir
 
 
@@ -17,8 +18,13 @@ def _deal_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def deal_csv_import(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Parse every received deal line; malformed lines keep NULL fields and a flag."""
-    return import_deal_lines(Extracts(spark, source_dir).deal_lines)
+    """Parse every received deal line; malformed lines keep NULL fields and a flag.
+
+    The parsed lines and a quarantine of the malformed ones with their raw text are
+    stored; the stored parse is returned.
+    """
+    imported = import_and_quarantine(Extracts(spark, source_dir).deal_lines, fresh_dir(spark, "deal_csv_import"))
+    return imported.parsed.select("line_id", "file_name", "line_no", "title", "status", "value", "malformed")
 
 
 def deal_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
