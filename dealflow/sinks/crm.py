@@ -17,10 +17,10 @@ a column, an option or a log line.
 
 from __future__ import annotations
 
+import http.client
 import sys
 import sysconfig
-import urllib.error
-import urllib.request
+import urllib.parse
 from collections.abc import Iterator
 from typing import Any, Protocol
 
@@ -65,25 +65,34 @@ class StaticToken:
 
 
 class HttpTransport:
-    """Create requests as ``POST {base_url}/deals`` with a JSON body and a bearer token."""
+    """Create requests as ``POST {base_url}/deals`` with a JSON body and a bearer token.
+
+    Each partition keeps one keep-alive connection (``open``); a connection error
+    is that row's outcome (no reply) and the next request reconnects.
+    """
 
     def __init__(self, base_url: str, timeout: float = 30.0):
         self.base_url = base_url.rstrip("/")
         self.timeout = timeout
 
-    def open(self) -> None:
-        return None
+    def _connect(self) -> http.client.HTTPConnection:
+        url = urllib.parse.urlsplit(self.base_url)
+        cls = http.client.HTTPSConnection if url.scheme == "https" else http.client.HTTPConnection
+        return cls(url.netloc, timeout=self.timeout)
+
+    def open(self) -> dict:
+        return {"conn": self._connect()}
 
-    def create_deal(self, session: Any, payload: str, token: str) -> tuple[int | None, str | None]:
-        req = urllib.request.Request(f"{self.base_url}/deals", data=payload.encode("utf-8"), method="POST",
-                                     headers={"Content-Type": "application/json",
-                                              "Authorization": f"Bearer {token}"})
+    def create_deal(self, session: dict, payload: str, token: str) -> tuple[int | None, str | None]:
+        path = urllib.parse.urlsplit(self.base_url).path.rstrip("/") + "/deals"
+        headers = {"Content-Type": "application/json", "Authorization": f"Bearer {token}"}
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", "replace")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", "replace")
-        except (urllib.error.URLError, TimeoutError, OSError) as err:
+            session["conn"].request("POST", path, body=payload.encode("utf-8"), headers=headers)
+            resp = session["conn"].getresponse()
+            return resp.status, resp.read().decode("utf-8", "replace")
+        except (http.client.HTTPException, OSError) as err:
+            session["conn"].close()
+            session["conn"] = self._connect()
             return None, f"no reply: {type(err).__name__}"
 
 
@@ -100,9 +109,12 @@ def _send_batches(batches: Iterator[pd.DataFrame], transport: Transport, tokens:
             attempt = 1
             if code == 401 and auto_refresh:
                 out.append(base + (attempt, False, code, body))
-                token = tokens.token(True)
                 attempt = 2
-                code, body = _safe_send(transport, session, payload, token)
+                try:
+                    token = tokens.token(True)
+                    code, body = _safe_send(transport, session, payload, token)
+                except Exception as err:  # a failed refresh fails this row, not the task
+                    code, body = None, f"token refresh failed: {type(err).__name__}"
             out.append(base + (attempt, True, code, body))
         frame = pd.DataFrame(out, columns=carried + ["attempt", "final", "http_code", "response"])
         for col, dtype in (("_key", "Int64"), ("value", "Int32"), ("http_code", "Int32")):

@@ -110,3 +110,11 @@ def test_daily_run_gate(spark, fixture_rows, tmp_out):
     expected = todays_deals(marts.deal_mart(o, p, c)).select("title", "status", "value")
     assert sorted(again.outcomes.select("title", "status", "value").collect()) == sorted(expected.collect())
     assert again.outcomes.where(F.col("order_id").isNull()).isEmpty()
+
+
+def test_http_transport_reports_no_reply_without_a_server():
+    # Nothing listens on this made-up local port; the row fails instead of the task.
+    transport = crm.HttpTransport("http://127.0.0.1:9/api/v1", timeout=0.5)
+    session = transport.open()
+    code, body = transport.create_deal(session, '{"title":"a","status":"won","value":1}', "t")
+    assert code is None and body.startswith("no reply")
