@@ -47,7 +47,7 @@ def model_materialize(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer version with its validity span, merged into a stored history."""
     customers = Extracts(spark, source_dir).customers.drop("signup_date")
-    table = HistoryTable(spark, f"{fresh_dir(spark, 'customer_history')}/history", "customer_id", "updated_at")
+    table = HistoryTable(spark, work_dir(spark, "customer_history", source_dir), "customer_id", "updated_at")
     return table.merge(customers).select("customer_id", "first_name", "last_name", "email",
                                          "valid_from", "valid_to", "is_current")
 

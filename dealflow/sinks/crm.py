@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from dealflow.functions.deal import deal_payload, load_outcome
 from dealflow.operators.sends import PAYLOAD_SCHEMA, done_orders
 from dealflow.operators.versions import latest_by_key
+from dealflow.sinks.tables import FileListing
 
 REQUEST_LOG_SCHEMA = ("_key long, _seq long, title string, status string, value int, payload string, "
                       "attempt int, final boolean, http_code int, response string")
@@ -237,3 +238,35 @@ def retry_rounds(send_log: DataFrame, transport: Transport, tokens: TokenProvide
     for r in rounds[1:]:
         out = out.unionByName(r)
     return out.select(F.col("round").cast("int"), "order_id", "title", "status", "value", "http_code", "outcome")
+
+
+class SendLog:
+    """The send log: a base log table plus the request logs appended by later runs.
+
+    Each appended run is its own committed folder under ``path``; reading returns the
+    base and every committed run in the send-log layout.
+    """
+
+    def __init__(self, base: DataFrame, path: str):
+        self.base = base.select("send_id", "run_date", "order_id", "attempt", "sent_at", "payload", "http_code",
+                                "response")
+        self.spark = base.sparkSession
+        self.path = path.rstrip("/")
+        self._files = FileListing(self.spark)
+
+    def _runs(self) -> list[str]:
+        names = sorted(n for n in self._files.children(self.path) if n.startswith("run-"))
+        return [f"{self.path}/{n}" for n in names if self._files.exists(f"{self.path}/{n}/_SUCCESS")]
+
+    def read(self) -> DataFrame:
+        runs = self._runs()
+        if not runs:
+            return self.base
+        return self.base.unionByName(as_send_log(self.spark.read.parquet(*runs)))
+
+    def publish_pending(self, deals: DataFrame, transport: Transport, tokens: TokenProvider,
+                        parallelism: int | None = None, run_date: str | None = None) -> DataFrame:
+        """Send deals of orders with no successful create in the log, and append this run's sends."""
+        folder = f"{self.path}/run-{len(self._files.children(self.path)) + 1:06d}"
+        return publish_pending(deals, self.read(), transport, tokens, folder, parallelism=parallelism,
+                               run_date=run_date)
