@@ -21,7 +21,7 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     stg = staging_from_dir(spark, source_dir)
     run = fresh_dir(spark, "check_suite")
     order_mart = materialize(marts.order_mart(stg.orders, stg.payments), f"{run}/order_mart")
-    deal_mart = materialize(marts.deal_mart(stg.orders, stg.payments, stg.customers), f"{run}/deal_mart")
+    deal_mart = materialize(marts.deal_mart_from_order_mart(order_mart, stg.customers), f"{run}/deal_mart")
     customer_mart = materialize(marts.customer_mart(stg.customers, order_mart), f"{run}/customer_mart")
     return checks.check_marts(deal_mart, order_mart, customer_mart)
 

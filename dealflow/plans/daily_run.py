@@ -2,8 +2,8 @@
 
 Order of work:
 
-1. Build ``deal_mart``, ``order_mart`` and ``customer_mart`` from the raw extracts
-   and store each (``customer_mart`` is built from the stored ``order_mart``).
+1. Build and store ``order_mart`` from the raw extracts, then ``deal_mart`` and
+   ``customer_mart`` from the stored order mart (one pass over the payments).
 2. Run the 25 checks on the stored marts and store the results.
 3. Only when every check passes (the gate): write the deal file from the stored
    deal mart, then publish every exported deal from the stored deal mart.
@@ -47,8 +47,8 @@ def run_daily(spark: SparkSession, orders: DataFrame, payments: DataFrame, custo
               transport: crm.Transport, tokens: crm.TokenProvider, run_date: str | None = None,
               parallelism: int | None = None) -> DailyRun:
     """Build, store and check the marts; export and publish only when every check passes."""
-    deal = materialize(marts.deal_mart(orders, payments, customers), f"{run_dir}/marts/deal_mart")
     order = materialize(marts.order_mart(orders, payments), f"{run_dir}/marts/order_mart")
+    deal = materialize(marts.deal_mart_from_order_mart(order, customers), f"{run_dir}/marts/deal_mart")
     customer = materialize(marts.customer_mart(customers, order), f"{run_dir}/marts/customer_mart")
     report = materialize(checks.check_marts(deal, order, customer), f"{run_dir}/checks")
     gate_open = report.where(~F.col("passed")).isEmpty()

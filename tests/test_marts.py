@@ -94,3 +94,16 @@ def test_deal_mart_is_partition_count_independent(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_deal_mart_from_order_mart_equals_deal_mart(spark, request, which):
+    from rowcompare import normalized
+
+    from dealflow.sources.extracts import staging_from_dir
+
+    stg = staging_from_dir(spark, request.getfixturevalue(which))
+    direct = marts.deal_mart(stg.orders, stg.payments, stg.customers)
+    derived = marts.deal_mart_from_order_mart(marts.order_mart(stg.orders, stg.payments), stg.customers)
+    assert derived.columns == direct.columns
+    assert normalized(derived.collect()) == normalized(direct.collect())
