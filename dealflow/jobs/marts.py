@@ -12,7 +12,7 @@ from dealflow.sources.extracts import Extracts, staging_from_dir
 
 
 def staging_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``stg_orders``; ``stg_payments`` and ``stg_customers`` follow the same rule."""
+    """The staging orders: every raw order row as given (payments and customers follow the same rule)."""
     return staging_from_dir(spark, source_dir).orders
 
 
