@@ -118,3 +118,25 @@ def test_http_transport_reports_no_reply_without_a_server():
     session = transport.open()
     code, body = transport.create_deal(session, '{"title":"a","status":"won","value":1}', "t")
     assert code is None and body.startswith("no reply")
+
+
+def test_retry_rounds_stop_when_a_round_loads_nothing(spark, tmp_out):
+    import datetime as dt
+
+    # Made-up send log: order 1 failed once and will load on resend; order 2 is
+    # always rejected; order 3 already loaded and must never be resent.
+    t = dt.datetime
+    log = spark.createDataFrame([
+        (1, dt.date(2024, 1, 1), 1, 1, t(2024, 1, 1, 1), '{"title":"flaky","status":"won","value":5}', 500, "x"),
+        (2, dt.date(2024, 1, 1), 2, 1, t(2024, 1, 1, 2), '{"title":"never","status":"won","value":7}', 400, "x"),
+        (3, dt.date(2024, 1, 1), 3, 1, t(2024, 1, 1, 3), '{"title":"done","status":"won","value":9}', 200, "x"),
+        (4, dt.date(2024, 1, 2), 2, 1, t(2024, 1, 2, 2), '{"title":"never","status":"won","value":7}', None, None),
+    ], "send_id bigint, run_date date, order_id bigint, attempt int, sent_at timestamp, payload string, "
+       "http_code int, response string")
+    record = os.path.join(tmp_out, "calls")
+    os.makedirs(record)
+    out = crm.retry_rounds(log, ScriptedCrm(record, {"flaky": [200], "never": [400]}), Tokens(),
+                           os.path.join(tmp_out, "rounds"), max_rounds=5)
+    got = sorted((r.round, r.order_id, r.outcome) for r in out.collect())
+    assert got == [(1, 1, "loaded"), (1, 2, "failed"), (2, 2, "failed")]
+    assert "done" not in {c["title"] for c in _calls(record)}
