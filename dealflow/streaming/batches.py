@@ -71,14 +71,43 @@ class BatchLog:
             return
         df.write.parquet(self.new_folder(part, batch_id))
 
+    def _snapshot(self, part: str) -> tuple[int, str] | None:
+        """The newest committed snapshot of ``part``: (last batch id it covers, folder)."""
+        root = f"{self.path}/{part}"
+        snaps = [n for n in self._files.children(root) if n.startswith("snapshot=")]
+        for name in sorted(snaps, reverse=True):
+            if self._files.exists(f"{root}/{name}/_SUCCESS"):
+                return int(name[len("snapshot="):].split("-")[0]), f"{root}/{name}"
+        return None
+
+    def _paths(self, part: str) -> list[str]:
+        snap = self._snapshot(part)
+        upto = snap[0] if snap else -1
+        batches = [p for b, p in sorted(self._committed(part).items()) if b > upto]
+        return ([snap[1]] if snap else []) + batches
+
     def read(self, part: str, schema: T.StructType | str) -> DataFrame:
-        """All committed batches of ``part``, or an empty frame of ``schema``."""
-        paths = list(self._committed(part).values())
+        """The newest snapshot and every committed batch after it, or an empty frame of ``schema``."""
+        paths = self._paths(part)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths) if isinstance(schema, T.StructType) \
             else self.spark.read.parquet(*paths)
 
+    def compact(self, part: str, schema: T.StructType | str, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Store ``merge`` of everything read so far as a snapshot covering the last batch.
+
+        ``merge`` must return rows in the batch layout whose merge with later batches
+        gives the same answer (sums of sums, newest of newest). Batch folders are
+        kept; readers simply start from the snapshot.
+        """
+        committed = self._committed(part)
+        if not committed:
+            return
+        upto = max(committed)
+        merged = merge(self.read(part, schema))
+        merged.write.parquet(f"{self.path}/{part}/snapshot={upto:012d}-{uuid.uuid4().hex[:8]}")
+
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                   name: str | None = None) -> None:

@@ -41,16 +41,22 @@ def payment_totals_stream(payments: DataFrame, log: BatchLog, checkpoint: str, d
     run_available(distinct, handle, checkpoint)
 
 
-def payment_totals_result(log: BatchLog) -> DataFrame:
-    """Per-order totals merged from the batch log."""
-    schema = ("order_id long, " + ", ".join(f"{c} decimal(18,2)" for c in METHOD_SUMS)
-              + ", total_amount decimal(18,2), payments long")
-    parts = log.read("totals", schema)
+TOTALS_SCHEMA = ("order_id long, " + ", ".join(f"{c} decimal(18,2)" for c in METHOD_SUMS)
+                 + ", total_amount decimal(18,2), payments long")
+
+
+def payment_totals_result_from(parts: DataFrame) -> DataFrame:
+    """Merge partial per-order totals (sums of sums; NULL only while every partial is NULL)."""
     return (parts.groupBy("order_id")
             .agg(F.sum("payments").cast("bigint").alias("payments"),
                  *[_sum_nullable(c) for c in METHOD_SUMS], _sum_nullable("total_amount")))
 
 
+def payment_totals_result(log: BatchLog) -> DataFrame:
+    """Per-order totals merged from the batch log."""
+    return payment_totals_result_from(log.read("totals", TOTALS_SCHEMA))
+
+
 # Order versions -> current state per order.
 
 def order_state_stream(orders: DataFrame, log: BatchLog, checkpoint: str, dedup_delay: str = "1 day") -> None:

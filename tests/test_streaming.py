@@ -147,3 +147,24 @@ def test_stream_publish_waits_for_payment_and_never_resends(spark, tmp_out):
     assert {r.order_id: r.value for r in published(log).collect()} == {2: 6, 1: 10}
     calls = [_json.load(open(f)) for f in glob.glob(os.path.join(record, "*.jsonl"))]
     assert len(calls) == 2
+
+
+def test_compacted_log_gives_the_same_answer(spark, tmp_out):
+    # Made-up payments over three files, compacted after the first two.
+    t = dt.datetime
+    rows = [[(1, 100, "coupon", Decimal("5.00"), t(2024, 1, 1, 1), t(2024, 1, 1, 2))],
+            [(2, 100, "credit_card", Decimal("7.50"), t(2024, 1, 1, 3), t(2024, 1, 1, 4))],
+            [(3, 200, "gift_card", None, t(2024, 1, 2, 3), t(2024, 1, 2, 4))]]
+    src = os.path.join(tmp_out, "src")
+    _write_parts(spark, rows[:2], SHOP_PAYMENTS, src, ["a", "b"])
+    log, checkpoint = streams.stream_paths(spark, os.path.join(tmp_out, "totals"))
+    streams.payment_totals_stream(stream_table(spark, src, SHOP_PAYMENTS, max_files_per_trigger=1), log, checkpoint)
+    schema = ("order_id long, credit_card_amount decimal(18,2), coupon_amount decimal(18,2), "
+              "bank_transfer_amount decimal(18,2), gift_card_amount decimal(18,2), total_amount decimal(18,2), "
+              "payments long")
+    log.compact("totals", schema, lambda df: streams.payment_totals_result_from(df))
+    _write_parts(spark, rows[2:], SHOP_PAYMENTS, src, ["c"])
+    streams.payment_totals_stream(stream_table(spark, src, SHOP_PAYMENTS, max_files_per_trigger=1), log, checkpoint)
+    got = {r.order_id: (r.payments, r.total_amount, r.gift_card_amount) for r in
+           streams.payment_totals_result(log).collect()}
+    assert got == {100: (2, Decimal("12.50"), Decimal("0.00")), 200: (1, None, None)}
