@@ -82,3 +82,12 @@ def test_crawl_follows_cursors(spark):
 def test_listing_quarantine(spark, request, which):
     source_dir = request.getfixturevalue(which)
     assert_same_rows(jobs.listing_quarantine(spark, source_dir), jobs.LISTING_QUARANTINE_SQL, source_dir)
+
+
+def test_crawl_stops_on_a_cursor_loop(spark):
+    # Made-up listing whose second page points back to the first.
+    pages = [_page(1, 9, 0, 0, 200, [1], True, 2), _page(2, 9, 2, 1, 200, [2], True, 0)]
+    df = spark.createDataFrame(pages, "page_id bigint, listing_id bigint, start_cursor bigint, "
+                                      "fetched_at timestamp, http_code int, body string")
+    (row,) = listing.crawl_listings(df).collect()
+    assert row.listing_id == 9 and row.complete is False
