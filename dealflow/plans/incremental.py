@@ -74,10 +74,11 @@ class IncrementalOrderMart:
         state = self.state()
         if not todo:
             return state
-        day_list = F.array(*[F.lit(d) for d in todo])
-        new_orders = (orders.where(F.array_contains(day_list, utc_day("ingested_at")))
+        # One row per pending day: a bounded frame, broadcast into the semi-joins.
+        pending = F.broadcast(self.spark.createDataFrame([(d,) for d in todo], "_day date"))
+        new_orders = (orders.join(pending, utc_day("ingested_at") == F.col("_day"), "left_semi")
                       .select("order_id", "customer_id", "order_date", "status", "updated_at"))
-        new_payments = (payments.where(F.array_contains(day_list, utc_day("loaded_at")))
+        new_payments = (payments.join(pending, utc_day("loaded_at") == F.col("_day"), "left_semi")
                         .dropDuplicates(["payment_id"]))
         partial = (payment_totals(new_payments.select("order_id", "payment_method", "amount"), multiplier=1,
                                   total_name="amount")
