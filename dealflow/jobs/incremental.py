@@ -2,7 +2,8 @@
 
 State (merged versions, stream checkpoints and batch logs) lives in a durable
 folder per job and source, so running a job again resumes where it stopped and
-finds nothing new to add.
+finds nothing new to add. After a stream run, its batch log is compacted into a
+snapshot keyed like the answer (order, day), which later reads start from.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ def payment_stream_order_totals(spark: SparkSession, source_dir: str) -> DataFra
     log, checkpoint = streams.stream_paths(spark, work_dir(spark, "payment_stream_order_totals", source_dir))
     streams.payment_totals_stream(stream_table(spark, source_dir, SHOP_PAYMENTS, file_glob="shop_payments.parquet"),
                                   log, checkpoint)
+    streams.compact_payment_totals(log)
     return streams.payment_totals_result(log)
 
 
@@ -47,6 +49,7 @@ def order_status_stream_latest(spark: SparkSession, source_dir: str) -> DataFram
     log, checkpoint = streams.stream_paths(spark, work_dir(spark, "order_status_stream_latest", source_dir))
     streams.order_state_stream(stream_table(spark, source_dir, SHOP_ORDERS, file_glob="shop_orders.parquet"),
                                log, checkpoint)
+    streams.compact_order_state(log)
     return streams.order_state_result(log)
 
 
@@ -55,6 +58,7 @@ def daily_payments_watermarked(spark: SparkSession, source_dir: str) -> DataFram
     log, checkpoint = streams.stream_paths(spark, work_dir(spark, "daily_payments_watermarked", source_dir))
     streams.daily_payments_stream(stream_table(spark, source_dir, SHOP_PAYMENTS, file_glob="shop_payments.parquet"),
                                   log, checkpoint)
+    streams.compact_daily_payments(log)
     return streams.daily_payments_result(log)
 
 

@@ -105,6 +105,9 @@ class BatchLog:
         if not committed:
             return
         upto = max(committed)
+        snap = self._snapshot(part)
+        if snap is not None and snap[0] >= upto:
+            return
         merged = merge(self.read(part, schema))
         merged.write.parquet(f"{self.path}/{part}/snapshot={upto:012d}-{uuid.uuid4().hex[:8]}")
 

@@ -72,10 +72,23 @@ def order_state_stream(orders: DataFrame, log: BatchLog, checkpoint: str, dedup_
 
 def order_state_result(log: BatchLog) -> DataFrame:
     """Current row per order merged from the batch log."""
-    versions = log.read("versions", SHOP_ORDERS)
+    return _latest_orders(log.read("versions", SHOP_ORDERS))
+
+
+def _latest_orders(versions: DataFrame) -> DataFrame:
     return latest_by_key(versions, "order_id", "updated_at").select(*SHOP_ORDERS.fieldNames())
 
 
+def compact_order_state(log: BatchLog) -> None:
+    """Store the current row per order as a snapshot keyed by order id."""
+    log.compact("versions", SHOP_ORDERS, _latest_orders)
+
+
+def compact_payment_totals(log: BatchLog) -> None:
+    """Store the per-order totals as a snapshot keyed by order id."""
+    log.compact("totals", TOTALS_SCHEMA, payment_totals_result_from)
+
+
 # Payments -> daily totals with a 48-hour close.
 
 def daily_payments_stream(payments: DataFrame, log: BatchLog, checkpoint: str, dedup_delay: str = "1 day") -> None:
@@ -101,14 +114,25 @@ def daily_payments_stream(payments: DataFrame, log: BatchLog, checkpoint: str, d
     run_available(distinct, handle, checkpoint)
 
 
-def daily_payments_result(log: BatchLog) -> DataFrame:
-    """Per-day totals merged from the batch log."""
-    parts = log.read("days", "pay_day date, payments long, amount_sum decimal(18,2), dropped_late long")
+DAYS_SCHEMA = "pay_day date, payments long, amount_sum decimal(18,2), dropped_late long"
+
+
+def _merge_days(parts: DataFrame) -> DataFrame:
     return (parts.groupBy("pay_day")
             .agg(F.sum("payments").cast("bigint").alias("payments"), _sum_nullable("amount_sum"),
                  F.sum("dropped_late").cast("bigint").alias("dropped_late")))
 
 
+def daily_payments_result(log: BatchLog) -> DataFrame:
+    """Per-day totals merged from the batch log."""
+    return _merge_days(log.read("days", DAYS_SCHEMA))
+
+
+def compact_daily_payments(log: BatchLog) -> None:
+    """Store the per-day totals as a snapshot keyed by day."""
+    log.compact("days", DAYS_SCHEMA, _merge_days)
+
+
 # Deal file lines -> parsed deals and quarantine.
 
 def deal_lines_stream(lines: DataFrame, log: BatchLog, checkpoint: str, dedup_delay: str = "1 day") -> None:
