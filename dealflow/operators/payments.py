@@ -31,15 +31,18 @@ def method_amount(method: str, method_col: str = "payment_method", amount_col: s
 
 def payment_totals(payments: DataFrame, methods: Sequence[str] = PAYMENT_METHODS,
                    multiplier: int = 2, key: str = "order_id",
-                   total_name: str = "total_amount") -> DataFrame:
+                   total_name: str = "total_amount", count_name: str | None = None) -> DataFrame:
     """One row per ``key``: ``<method>_amount`` per listed method and the total.
 
     The total is ``multiplier`` times the sum of every amount, whatever its method,
-    and NULL when all amounts are NULL. NULL keys form one group.
+    and NULL when all amounts are NULL. NULL keys form one group. With
+    ``count_name``, the number of payment rows is added in the same aggregation.
     """
     aggs = [method_amount(m).alias(f"{m}_amount") for m in methods]
     total = "SUM(`amount`)" if multiplier == 1 else f"SUM(`amount`) * {int(multiplier)}"
     aggs.append(F.expr(f"CAST({total} AS {MONEY.simpleString()})").alias(total_name))
+    if count_name:
+        aggs.append(F.count(F.lit(1)).alias(count_name))
     return payments.groupBy(key).agg(*aggs)
 
 

@@ -80,9 +80,8 @@ class IncrementalOrderMart:
                       .select("order_id", "customer_id", "order_date", "status", "updated_at"))
         new_payments = (payments.join(pending, utc_day("loaded_at") == F.col("_day"), "left_semi")
                         .dropDuplicates(["payment_id"]))
-        partial = (payment_totals(new_payments.select("order_id", "payment_method", "amount"), multiplier=1,
-                                  total_name="amount")
-                   .join(new_payments.groupBy("order_id").agg(F.count(F.lit(1)).alias("payments")), "order_id"))
+        partial = payment_totals(new_payments.select("order_id", "payment_method", "amount"), multiplier=1,
+                                 total_name="amount", count_name="payments")
         if state is None:
             orders_state = latest_by_key(new_orders, "order_id", "updated_at")
             pay_state = partial.where(F.col("order_id").isNotNull())

@@ -34,9 +34,8 @@ def payment_totals_stream(payments: DataFrame, log: BatchLog, checkpoint: str, d
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("order_id").isNotNull())
-        partial = payment_totals(rows.select("order_id", "payment_method", "amount"), multiplier=1)
-        counts = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("payments"))
-        log.append("totals", batch_id, partial.join(counts, "order_id"))
+        log.append("totals", batch_id, payment_totals(rows.select("order_id", "payment_method", "amount"),
+                                                      multiplier=1, count_name="payments"))
 
     run_available(distinct, handle, checkpoint)
 

@@ -46,6 +46,8 @@ class ScriptedCrm:
 
 
 class Tokens:
+    """Made up for the test: two fake bearer tokens, the second after a refresh."""
+
     def token(self, refresh: bool = False) -> str:
         return "secret-2" if refresh else "secret-1"
 
