@@ -25,7 +25,10 @@ SEED_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # A bare empty field is NULL and a quoted "" is the empty string. The NULL
+    # marker is set to a character no seed contains, so that only bare empty
+    # fields become NULL (an empty marker would also turn "" into NULL).
+    "nullValue": "\u0000",
     "multiLine": "false",
     "enforceSchema": "false",
 }

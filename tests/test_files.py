@@ -107,3 +107,39 @@ def test_range_predicates_cover_every_row_once(spark):
 def test_deal_line_quarantine(spark, request, which):
     source_dir = request.getfixturevalue(which)
     assert_same_rows(jobs.deal_line_quarantine(spark, source_dir), jobs.DEAL_LINE_QUARANTINE_SQL, source_dir)
+
+
+def test_seed_csv_types_quotes_and_nulls(spark, tmp_out):
+    from dealflow.schemas import SHOP_CUSTOMERS
+    from dealflow.sources.seeds import load_seeds
+
+    folder = os.path.join(tmp_out, "customers")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as fh:
+        # Made-up customers: a quoted comma, doubled quotes, an empty name, a NULL name.
+        fh.write("customer_id,first_name,last_name,email,signup_date,updated_at\n")
+        fh.write('1,"Di","Hale, Jr.",a@example.invalid,2024-01-02,2024-01-03T04:05:06.123456Z\n')
+        fh.write('2,"q""r",,b@example.invalid,2024-02-01,2024-02-01T00:00:00.000000Z\n')
+        fh.write('3,"", Vale ,,2024-03-01,2024-03-01T23:59:59.999999Z\n')
+    loaded = load_seeds(spark, {"c": (folder, SHOP_CUSTOMERS)}, os.path.join(tmp_out, "tables"))["c"]
+    rows = {r.customer_id: r for r in loaded.collect()}
+    assert (rows[1].first_name, rows[1].last_name) == ("Di", "Hale, Jr.")
+    assert (rows[2].first_name, rows[2].last_name) == ('q"r', None)
+    assert (rows[3].first_name, rows[3].last_name, rows[3].email) == ("", " Vale ", None)
+    assert rows[1].updated_at == dt.datetime(2024, 1, 3, 4, 5, 6, 123456) and rows[1].signup_date == dt.date(2024, 1, 2)
+
+
+def test_seed_wrong_field_count_fails(spark, tmp_out):
+    from dealflow.schemas import SHOP_CUSTOMERS
+    from dealflow.sources.seeds import load_seeds
+
+    folder = os.path.join(tmp_out, "customers")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as fh:
+        # Made-up seed with one line missing a field.
+        fh.write("customer_id,first_name,last_name,email,signup_date,updated_at\n")
+        fh.write("1,A,B,c@example.invalid,2024-01-02,2024-01-03T04:05:06Z\n")
+        fh.write("2,A,B,2024-01-02,2024-01-03T04:05:06Z\n")
+    with pytest.raises(Exception):
+        load_seeds(spark, {"c": (folder, SHOP_CUSTOMERS)}, os.path.join(tmp_out, "tables"))
+    assert VersionedTable(spark, os.path.join(tmp_out, "tables", "c")).read() is None
