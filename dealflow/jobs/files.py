@@ -10,6 +10,7 @@ from dealflow.sinks.deal_file import read_deal_file, sorted_deals, write_deal_fi
 from dealflow.sinks.tables import HistoryTable, fresh_dir, materialize, work_dir
 from dealflow.sources.deal_files import CLASSIFIED_DEAL_LINES_SQL, classify_deal_lines
 from dealflow.sources.extracts import Extracts, staging_from_dir
+from dealflow.sources.warehouse import round_trip
 
 
 def _deal_mart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,3 +107,12 @@ where c.malformed
 
 
 DEAL_LINE_QUARANTINE_SQL = _deal_line_quarantine_sql()
+
+
+def warehouse_scan(spark: SparkSession, source_dir: str, url: str, table: str = "deal_mart",
+                   partitions: int = 8, properties: dict | None = None) -> DataFrame:
+    """Store the deal mart in a SQL database over JDBC and read it back in parallel key stripes.
+
+    Needs a database reachable at ``url`` (and its JDBC driver on the classpath).
+    """
+    return round_trip(_deal_mart(spark, source_dir), url, table, "order_id", partitions, properties)

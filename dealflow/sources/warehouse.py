@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def range_predicates(column: str, lower: int, upper: int, partitions: int) -> list[str]:
@@ -40,3 +41,18 @@ def write_warehouse(df: DataFrame, url: str, table: str, properties: Mapping[str
                     mode: str = "overwrite") -> None:
     """Store a DataFrame as a database table over JDBC."""
     df.write.jdbc(url, table, mode=mode, properties=dict(properties or {}))
+
+
+def round_trip(df: DataFrame, url: str, table: str, key: str, partitions: int,
+               properties: Mapping[str, str] | None = None) -> DataFrame:
+    """Store ``df`` in the database, then read it back in ``partitions`` key stripes.
+
+    The stripe bounds come from the key's range (one small aggregate); rows outside
+    them and NULL keys are still read, by the outer stripes. Columns are cast back
+    to ``df``'s types, since a database may map types its own way.
+    """
+    write_warehouse(df, url, table, properties)
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    low, high = (0, 1) if low is None else (int(low), int(high) + 1)
+    back = read_warehouse(df.sparkSession, url, table, key, low, high, partitions, properties)
+    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
