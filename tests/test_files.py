@@ -143,3 +143,28 @@ def test_seed_wrong_field_count_fails(spark, tmp_out):
     with pytest.raises(Exception):
         load_seeds(spark, {"c": (folder, SHOP_CUSTOMERS)}, os.path.join(tmp_out, "tables"))
     assert VersionedTable(spark, os.path.join(tmp_out, "tables", "c")).read() is None
+
+
+def test_line_numbers_across_split_files(spark, tmp_out):
+    from dealflow.operators.ordering import number_rows
+
+    # Made-up text files, each large enough to be read as several splits.
+    folder = os.path.join(tmp_out, "lines")
+    os.makedirs(folder)
+    expected = []
+    for part in range(3):
+        lines = [f"part{part}-line{i:05d}-" + "x" * (i % 37) for i in range(2000)]
+        with open(os.path.join(folder, f"part-{part:05d}.txt"), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected += lines
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        files = spark.read.text(folder)
+        assert files.rdd.getNumPartitions() > 3
+        got = number_rows(files, "line_no").orderBy("line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert [r.line_no for r in got] == list(range(1, len(expected) + 1))
+    assert [r.value for r in got] == expected
