@@ -47,12 +47,15 @@ def round_trip(df: DataFrame, url: str, table: str, key: str, partitions: int,
                properties: Mapping[str, str] | None = None) -> DataFrame:
     """Store ``df`` in the database, then read it back in ``partitions`` key stripes.
 
-    The stripe bounds come from the key's range (one small aggregate); rows outside
-    them and NULL keys are still read, by the outer stripes. Columns are cast back
-    to ``df``'s types, since a database may map types its own way.
+    The stripe bounds are the stored key's range, computed by the database (the
+    aggregate is pushed down), so ``df`` is computed once; rows outside the bounds
+    and NULL keys are still read, by the outer stripes. Columns are cast back to
+    ``df``'s types, since a database may map types its own way.
     """
     write_warehouse(df, url, table, properties)
-    low, high = df.agg(F.min(key), F.max(key)).first()
+    stored = (df.sparkSession.read.format("jdbc")
+              .options(url=url, dbtable=table, pushDownAggregate="true", **dict(properties or {})).load())
+    low, high = stored.agg(F.min(key), F.max(key)).first()
     low, high = (0, 1) if low is None else (int(low), int(high) + 1)
     back = read_warehouse(df.sparkSession, url, table, key, low, high, partitions, properties)
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
