@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from dealflow.sinks.tables import reliable_checkpoint
 
 
 def approx_distinct_by(df: DataFrame, group: str, column: str, rsd: float = 0.01,
@@ -51,8 +52,8 @@ def heavy_hitters(df: DataFrame, column: str, share: float, count_name: str = "c
     exact, so they meet any estimate tolerance.
     """
     rows = df.where(F.col(column).isNotNull())
-    rolled = (rows.rollup(column).agg(F.count(F.lit(1)).alias(count_name), F.grouping_id().alias("_level"))
-              .checkpoint())
+    rolled = reliable_checkpoint(
+        rows.rollup(column).agg(F.count(F.lit(1)).alias(count_name), F.grouping_id().alias("_level")))
     total_row = rolled.where(F.col("_level") == 1).select(count_name).first()
     total = total_row[0] if total_row else 0
     return (rolled.where((F.col("_level") == 0) & (F.col(count_name) >= F.lit(share * total)))

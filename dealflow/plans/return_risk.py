@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.schemas import PAYMENT_METHODS
+from dealflow.sinks.tables import reliable_checkpoint
 
 LABELLED_STATUSES = ("completed", "returned", "return_pending")
 RETURNED = ("returned", "return_pending")
@@ -102,7 +103,7 @@ def return_probabilities(orders: DataFrame, payments: DataFrame, customers: Data
 
     Returns ``order_id, return_probability`` for every scored order.
     """
-    feats = order_features(orders, payments, customers).checkpoint()
+    feats = reliable_checkpoint(order_features(orders, payments, customers))
     train = feats.where(F.col("order_date") < F.lit(cutoff))
     score = feats.where(F.col("order_date") >= F.lit(cutoff))
     model = Pipeline(stages=[

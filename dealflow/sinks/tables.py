@@ -184,3 +184,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = fresh_dir(spark, "stored")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared checkpoint folder, resolving it first."""
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
