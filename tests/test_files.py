@@ -168,3 +168,13 @@ def test_line_numbers_across_split_files(spark, tmp_out):
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert [r.line_no for r in got] == list(range(1, len(expected) + 1))
     assert [r.value for r in got] == expected
+
+
+def test_command_line_runner_stores_a_job_result(spark, small_dir, tmp_out, capsys):
+    from dealflow.__main__ import main
+
+    out = os.path.join(tmp_out, "status_map")
+    main(["marts.status_map", "--source", small_dir, "--out", out])
+    stored = VersionedTable(spark, out).read()
+    assert stored is not None and stored.columns == ["status", "deal_status", "orders"]
+    assert "rows stored under" in capsys.readouterr().out
