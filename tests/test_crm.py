@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from rowcompare import assert_same_rows
@@ -91,3 +92,53 @@ def test_crawl_stops_on_a_cursor_loop(spark):
                                       "fetched_at timestamp, http_code int, body string")
     (row,) = listing.crawl_listings(df).collect()
     assert row.listing_id == 9 and row.complete is False
+
+
+class FakeListing:
+    """Made up for the test: a CRM listing of ``total`` deals served by offset.
+
+    The page at offset 40 answers 429 once before succeeding, so retries are used.
+    """
+
+    def __init__(self, total: int, flaky_dir: str):
+        self.total = total
+        self.flaky_dir = flaky_dir
+
+    def open(self):
+        return None
+
+    def list_deals(self, session, start, limit, token):
+        import os as _os
+
+        marker = _os.path.join(self.flaky_dir, f"seen-{start}")
+        if start == 40 and not _os.path.exists(marker):
+            open(marker, "w").close()
+            return 429, '{"success": false, "error": "rate limit"}'
+        ids = list(range(start, min(start + limit, self.total)))
+        more = start + limit < self.total
+        body = {"success": True,
+                "data": [{"id": 6_000_000_000_000 + i, "title": f"t{i}", "status": "open", "value": i,
+                          "currency": "AUD", "add_time": "2024-01-01 00:00:00"} for i in ids] or None,
+                "additional_data": {"pagination": {"start": start, "limit": limit,
+                                                   "more_items_in_collection": more,
+                                                   "next_start": start + limit if more else None}}}
+        return 200, json.dumps(body)
+
+
+class FakeTokens:
+    """Made up for the test."""
+
+    def token(self, refresh=False):
+        return "listing-token"
+
+
+def test_fetch_listing_in_waves(spark, tmp_out):
+    from dealflow.sources.crm_listing import fetch_listing
+
+    pages = fetch_listing(spark, FakeListing(total=95, flaky_dir=tmp_out), FakeTokens(), listing_id=7,
+                          out_path=os.path.join(tmp_out, "pages"), limit=10, wave=4, retries=2)
+    deals = listing.deal_list(pages).collect()
+    assert sorted(r.deal_id for r in deals) == [6_000_000_000_000 + i for i in range(95)]
+    (crawl,) = listing.crawl_listings(pages).collect()
+    assert (crawl.pages, crawl.deals, crawl.complete) == (10, 95, True)
+    assert pages.where("http_code = 429").count() == 1
