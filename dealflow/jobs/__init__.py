@@ -1,0 +1 @@
+"""One function per job, taking ``(spark, source_dir)`` and returning a DataFrame."""

@@ -1,0 +1 @@
+"""Writing stored tables, the deal file and CRM create requests."""
