@@ -107,3 +107,12 @@ def test_deal_mart_from_order_mart_equals_deal_mart(spark, request, which):
     derived = marts.deal_mart_from_order_mart(marts.order_mart(stg.orders, stg.payments), stg.customers)
     assert derived.columns == direct.columns
     assert normalized(derived.collect()) == normalized(direct.collect())
+
+
+def test_deal_mart_scans_only_the_columns_it_uses(spark, small_dir):
+    plan = jobs.deal_mart(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<order_id:bigint,payment_method:string,amount:decimal(18,2)>" in plan
+    assert "ReadSchema: struct<customer_id:bigint,first_name:string,last_name:string>" in plan
+    assert "ReadSchema: struct<order_id:bigint,customer_id:bigint,order_date:date,status:string>" in plan
+    assert "PushedFilters: [IsNotNull(order_id)]" in plan
+    assert "partial_sum" in plan
