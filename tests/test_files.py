@@ -178,3 +178,14 @@ def test_command_line_runner_stores_a_job_result(spark, small_dir, tmp_out, caps
     stored = VersionedTable(spark, out).read()
     assert stored is not None and stored.columns == ["status", "deal_status", "orders"]
     assert "rows stored under" in capsys.readouterr().out
+
+
+def test_empty_deal_set_exports_nothing(spark, tmp_out):
+    from dealflow.sinks.deal_file import sorted_deals
+
+    empty = spark.createDataFrame([], "order_id bigint, deal_title string, deal_status string, "
+                                      "deal_value decimal(18,2)")
+    path = os.path.join(tmp_out, "deals.csv")
+    write_deal_file(empty, path)
+    assert read_deal_file(spark, path).count() == 0
+    assert sorted_deals(empty, os.path.join(tmp_out, "sorted")).count() == 0
