@@ -1,3 +1,64 @@
-"""The corpus pipeline."""
+"""From raw documents to training batches, in five stages.
 
-STAGES = []
+Each stage takes the documents that the stage before it left, and its result is stored
+before the next one starts. Run it with ``run(spark, source_dir)``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dealflow.llm.mixture import mix_sources
+from dealflow.llm.near_copies import near_copies
+from dealflow.llm.packing import pack
+from dealflow.llm.personal_data import mask_personal_data
+from dealflow.llm.quality import apply_rules
+from dealflow.sinks.tables import cut_lineage
+
+
+def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Drop the documents that a quality rule rejects."""
+    return apply_rules(docs, verdict_col="_rejected_by").where("_rejected_by is null").drop("_rejected_by")
+
+
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Of each group of near copies, keep the document with the smallest id; those without an id stay."""
+    later = near_copies(docs, n=5, percent=80).where("component_id <> doc_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+
+
+def mask_persons(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Put the kind of personal data in its place."""
+    masked = mask_personal_data(docs)
+    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
+
+
+def balance_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Repeat or leave out documents so that the sources reach their target shares."""
+    taken = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
+    taken = taken.withColumnRenamed("doc_id", "_doc_id").hint("shuffle_hash")
+    return (docs.join(taken, F.expr("doc_id <=> _doc_id"))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
+
+
+def pack_batches(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Put the documents into training batches."""
+    return pack(docs)
+
+
+STAGES = [
+    ("quality rules", keep_good_texts),
+    ("near copies", keep_one_of_near_copies),
+    ("personal data", mask_persons),
+    ("source mixture", balance_sources),
+    ("packing", pack_batches),
+]
+
+
+def run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All stages over the table ``documents`` of ``source_dir``."""
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    for _, stage in STAGES:
+        docs = cut_lineage(stage(spark, docs, source_dir))
+    return docs
