@@ -43,6 +43,17 @@ def pack(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=[BUCKET, *columns])
 
 
+def pack_lists(bucket: np.ndarray, values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """As a column beside :func:`pack`: records that are lists of ``lengths`` values each."""
+    order = np.argsort(bucket, kind="stable")
+    starts, own = (np.cumsum(lengths) - lengths)[order], lengths[order]
+    ends = np.cumsum(own)
+    values = values[np.repeat(starts - ends + own, own) + np.arange(own.sum())]
+    _, first = np.unique(bucket[order], return_index=True)
+    cuts = np.append(0, ends)[np.append(first, len(order))]
+    return pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+
+
 def unpack(column: pa.Array, dtype: np.dtype | str) -> np.ndarray:
     """All records of a binary column, row after row."""
     return np.frombuffer(b"".join(x for x in column.to_pylist() if x), dtype)

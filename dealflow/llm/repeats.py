@@ -89,30 +89,30 @@ def _passage_records(key: np.ndarray, doc: np.ndarray, buckets: int) -> pa.Recor
     return _packed(key, doc, np.where(first, _OPEN, _SETTLED), buckets)
 
 
-def _by_document(key: np.ndarray, doc: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(doc, kind="stable")
-    return packed.lists(doc[order], key[order], "doc", "keys")
+def _to_document(key: np.ndarray, doc: np.ndarray, buckets: int) -> pa.RecordBatch:
+    return packed.pack(packed.bucket_of(mix(doc.view(np.uint64)), buckets), {"key": key, "doc": doc})
 
 
-def _shared_prefixes(a: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _of_document(a: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    order = np.argsort(a["doc"], kind="stable")
+    yield packed.lists(a["doc"][order], a["key"][order], "doc", "keys")
+
+
+def _shared_prefixes(a: dict[str, np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
     settled = a["state"] == _SETTLED
     key, state = a["key"][~settled], a["state"][~settled]
     _, group, count = np.unique(key, return_inverse=True, return_counts=True)
     witnessed = np.bincount(group[state == _WITNESS], minlength=len(count)) > 0
     found = ((count > 1) | witnessed)[group] & (state == _OPEN)
-    yield _by_document(np.concatenate([a["key"][settled], key[found]]),
-                       np.concatenate([a["doc"][settled], a["doc"][~settled][found]]))
+    yield _to_document(np.concatenate([a["key"][settled], key[found]]),
+                       np.concatenate([a["doc"][settled], a["doc"][~settled][found]]), buckets)
 
 
-def _later_copies(a: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _later_copies(a: dict[str, np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
     settled = a["state"] == _SETTLED
     key, doc, first = _distinct(a["key"][~settled], a["doc"][~settled])
-    yield _by_document(np.concatenate([a["key"][settled], key[~first]]),
-                       np.concatenate([a["doc"][settled], doc[~first]]))
-
-
-def _keys_of(lists: DataFrame, id_col: str) -> DataFrame:
-    return lists.groupBy(F.col("doc").alias(id_col)).agg(F.collect_list("keys").alias("keys"))
+    yield _to_document(np.concatenate([a["key"][settled], key[~first]]),
+                       np.concatenate([a["doc"][settled], doc[~first]]), buckets)
 
 
 def _column(batch: pa.RecordBatch, name: str) -> pa.Array:
@@ -160,7 +160,7 @@ def drop_repeats(docs: DataFrame, min_words: int = 13, prefix_words: int = 5,
                 edges = np.searchsorted(owner, np.arange(len(part) + 1))
                 for i, (a, b) in enumerate(zip(edges, edges[1:])):
                     if a < b:
-                        chosen = np.isin(prefix[a:b], np.frombuffer(b"".join(lists[part.first + i]), np.uint64))
+                        chosen = np.isin(prefix[a:b], np.frombuffer(lists[part.first + i], np.uint64))
                         keys.append(np.unique(hashes[a:b][chosen]))
                         owners.append(np.full(len(keys[-1]), ids[part.first + i], np.int64))
             if keys:
@@ -182,7 +182,7 @@ def drop_repeats(docs: DataFrame, min_words: int = 13, prefix_words: int = 5,
                     removed = []
                     if lists[part.first + i]:
                         a, b = edges[i], edges[i + 1]
-                        known = np.frombuffer(b"".join(lists[part.first + i]), np.uint64)
+                        known = np.frombuffer(lists[part.first + i], np.uint64)
                         hit = starts[a:b][np.isin(hashes[a:b], known)] - words.bounds[i]
                         change = np.zeros(len(own) + 1, np.int64)
                         np.add.at(change, hit, 1)
@@ -203,14 +203,17 @@ def drop_repeats(docs: DataFrame, min_words: int = 13, prefix_words: int = 5,
                     pa.array(texts, pa.binary()).cast(pa.string()),
                 ], names=[id_col, "n_words", "n_removed", "removed", "kept_text"])
 
-    found = "doc bigint, keys binary"
+    def keys_by_document(records: DataFrame, settle) -> DataFrame:
+        """The keys that concern each document, as one packed row for it."""
+        found = packed.by_bucket(records, buckets, _RECORD, lambda a: settle(a, buckets), packed.schema(["key", "doc"]))
+        return (packed.by_bucket(found, buckets, {"key": "<u8", "doc": "<i8"}, _of_document, "doc bigint, keys binary")
+                .withColumnRenamed("doc", id_col).hint("shuffle_hash"))
+
     known = docs.where(F.col(id_col).isNotNull())
-    shared = packed.by_bucket(known.mapInArrow(prefixes, packed.schema(list(_RECORD))), buckets, _RECORD,
-                              _shared_prefixes, found)
-    extended = docs.join(_keys_of(shared, id_col).hint("shuffle_hash"), id_col, "left")
-    later = packed.by_bucket(extended.mapInArrow(passages, packed.schema(list(_RECORD))), buckets, _RECORD,
-                             _later_copies, found)
-    marked = docs.join(_keys_of(later, id_col).hint("shuffle_hash"), id_col, "left")
+    shared = keys_by_document(known.mapInArrow(prefixes, packed.schema(list(_RECORD))), _shared_prefixes)
+    extended = docs.join(shared, id_col, "left")
+    later = keys_by_document(extended.mapInArrow(passages, packed.schema(list(_RECORD))), _later_copies)
+    marked = docs.join(later, id_col, "left")
     return marked.mapInArrow(cut, f"{id_col} bigint, n_words bigint, n_removed bigint, "
                                   "removed array<struct<start: bigint, end: bigint>>, kept_text string")
 
