@@ -41,7 +41,17 @@ _SMALL_GROUP = 24
 
 _SKETCH = np.dtype(("<u8", (4,)))
 _COLUMNS = {"gram": "<u8", "owner": "<i4", "place": "<i4", "set": "<u8", "size": "<i4", "sketch": _SKETCH,
-            "counts": "<i4", "doc": "<i8", "doc_set": "<u8", "doc_size": "<i4"}
+            "counts": "<i4", "doc": "<i8", "doc_set": "<u8", "doc_size": "<i4", "wide": "<u8"}
+
+
+#: Larger sets differ by more n-grams than a 256-bit sketch can tell; they have a wide one too.
+_WIDE_FROM = 400
+
+
+def _wide_words(sizes: np.ndarray) -> np.ndarray:
+    """64-bit words of each wide sketch: a power of two, with a bit or two for each n-gram."""
+    words = 1 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
+    return np.where(sizes >= _WIDE_FROM, words, 0)
 
 
 def _column(batch: pa.RecordBatch, name: str) -> pa.Array:
@@ -74,6 +84,16 @@ class GramSets:
         bits = np.bincount(self.owner * 256 + (spread & np.uint64(255)).astype(np.int64), minlength=texts * 256) & 1
         #: Bit k tells whether an odd number of n-grams fall on k. Sets that differ in d n-grams differ in d bits at most.
         self.sketches = np.packbits(bits.astype(np.uint8).reshape(texts, 256), axis=1).view("<u8").reshape(texts, 4)
+        self._spread = spread
+
+    def wide_sketches(self) -> np.ndarray:
+        """Sketches like those of 256 bits, but growing with the sets; one after another."""
+        bits = 64 * _wide_words(self.sizes)
+        has = bits[self.owner] > 0
+        owner = self.owner[has]
+        at = (np.cumsum(bits) - bits)[owner] + (self._spread[has] & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
+        odd = np.bincount(at, minlength=bits.sum()) & 1
+        return np.packbits(odd.astype(np.uint8), bitorder="little").view("<u8")
 
 
 def _word_weights(docs: DataFrame) -> np.ndarray:
@@ -126,8 +146,17 @@ class _Groups:
         self.label[np.isin(self.label, labels)] = labels.min()
 
 
-def _meetings(a: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Candidate links between the sets that meet in a prefix n-gram."""
+def _wide_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """The least number of n-grams in which two sets with these wide sketches differ."""
+    while len(a) != len(b):
+        if len(a) < len(b):
+            a, b = b, a
+        a = a[:len(a) // 2] ^ a[len(a) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def _meetings(a: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Candidate links between the sets that meet in a prefix n-gram, and the smaller set's size or 0."""
     tables, posts = a["counts"][::2], a["counts"][1::2]
     owner = a["owner"] + np.repeat(np.cumsum(tables) - tables, posts)
     order = np.lexsort((a["set"][owner], a["size"][owner], a["gram"]))
@@ -154,7 +183,7 @@ def _meetings(a: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
         if not len(i):
             break
         i = i[linked(i, i + gap)]
-        found.append(np.stack([ids[i], ids[i + gap]]))
+        found.append(np.stack([ids[i], ids[i + gap], size[i].astype(np.uint64)]))
     for start, count in zip(starts[counts > _SMALL_GROUP], counts[counts > _SMALL_GROUP]):
         groups = _Groups(count)
         for k in range(count - 1):
@@ -163,14 +192,17 @@ def _meetings(a: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
             others = others[linked(np.full(len(others), start + k), start + others)]
             if len(others):
                 groups.join(k, others)
-                found.append(np.stack([np.full(len(others), ids[start + k]), ids[start + others]]))
-    pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.uint64)
-    pairs = np.unique(np.sort(pairs, axis=0), axis=1)
-    return pairs[0].view(np.int64), pairs[1].view(np.int64)
+                # A later filter must not break these links, which stand for others: size 0 keeps them from it.
+                found.append(np.stack([np.full(len(others), ids[start + k]), ids[start + others],
+                                       np.zeros(len(others), np.uint64)]))
+    pairs = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.uint64)
+    pairs[:2].sort(axis=0)
+    left, right, size = np.unique(pairs, axis=1).view(np.int64)
+    return left, right, size
 
 
 def _exact_links(doc: np.ndarray, block: np.ndarray, sets: list[np.ndarray], sketch: np.ndarray,
-                 percent: int) -> tuple[list[int], list[int]]:
+                 wide: list[np.ndarray], percent: int) -> tuple[list[int], list[int]]:
     """Links that connect all sets of a cluster that are similar enough, directly or through others."""
     size = np.array([len(x) for x in sets])
     order = np.argsort(size, kind="stable")
@@ -184,10 +216,12 @@ def _exact_links(doc: np.ndarray, block: np.ndarray, sets: list[np.ndarray], ske
             others = others[block[others] != block[i]]
         others = others[_may_link(np.full(len(others), size[i]), size[others], sketch[i], sketch[others], percent)]
         for j in others:
-            if groups.label[i] != groups.label[j]:
+            both = int(size[i] + size[j])
+            if groups.label[i] != groups.label[j] and not (
+                    len(wide[i]) and _wide_difference(wide[i], wide[j]) > both - 2 * -(-both * percent // (100 + percent))):
                 at = np.searchsorted(sets[j], sets[i])
                 shared = int((sets[j][np.minimum(at, len(sets[j]) - 1)] == sets[i]).sum())
-                if 100 * shared >= percent * (size[i] + size[j] - shared):
+                if 100 * shared >= percent * (both - shared):
                     groups.join(i, np.array([j]))
                     left.append(int(doc[i]))
                     right.append(int(doc[j]))
@@ -225,6 +259,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "d
                 parts["doc"].append(ids[part.first:part.first + len(part)])
                 parts["doc_set"].append(sets.ids)
                 parts["doc_size"].append(sets.sizes)
+                parts["wide"].append(sets.wide_sketches())
                 _, first = np.unique(sets.ids, return_index=True)
                 first = np.sort(first[(sets.sizes[first] > 0) & ~np.isin(sets.ids[first], seen)])
                 seen = np.append(seen, sets.ids[first])
@@ -243,19 +278,38 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "d
                 yield from _posted({c: np.concatenate(v) for c, v in parts.items()}, buckets)
 
     def meet(a: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        left, right = _meetings(a, percent)
-        for columns in ((a["doc"], a["doc_set"].view(np.int64), a["doc_size"].astype(np.int64)),
-                        (left, right, np.full(len(left), -1))):
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "size"])
+        left, right, size = _meetings(a, percent)
+        ends = np.cumsum(_wide_words(a["doc_size"]))
+        wide = [a["wide"][i:j].tobytes() if i < j else None for i, j in zip(np.append(0, ends), ends)]
+        for columns in ((a["doc"], a["doc_set"].view(np.int64), a["doc_size"].astype(np.int64), pa.array(wide, pa.binary())),
+                        (left, right, -1 - size, pa.nulls(len(left), pa.binary()))):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns[:3]), columns[3]], names=["a", "b", "size", "wide"])
+
+    def differ_little(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [_column(batch, c).to_numpy().astype(np.int64) for c in ("size_a", "size_b")]
+            both = sizes[0] + sizes[1]
+            most = both - 2 * -(-both * percent // (100 + percent))
+            pairs = zip(_column(batch, "wide_a").to_pylist(), _column(batch, "wide_b").to_pylist(), most.tolist())
+            near = [not (x and y) or _wide_difference(np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")) <= d for x, y, d in pairs]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     met = cut_lineage(packed.by_bucket(docs.mapInArrow(post, packed.schema(list(_COLUMNS))), buckets, _COLUMNS,
-                                       meet, "a bigint, b bigint, size bigint"))
-    sets = met.where("size >= 0").select(F.col("a").alias("doc"), F.col("b").alias("set"), "size")
-    first = cut_lineage(sets.where("size > 0").groupBy("set").agg(F.min("doc").alias("doc")))
-    clusters = components(met.where("size < 0").select("a", "b"))
-    links = _compare(docs, first, clusters, n, percent, weights)
+                                       meet, "a bigint, b bigint, size bigint, wide binary"))
+    sets = met.where("size >= 0").select(F.col("a").alias("doc"), F.col("b").alias("set"), "size", "wide")
+    first = cut_lineage(sets.where("size > 0").groupBy("set").agg(
+        F.min("doc").alias("doc"), F.any_value("size").alias("size"), F.any_value("wide").alias("wide")))
+    candidates = met.where("size < 0")
+    is_large = F.col("size") < -_WIDE_FROM
+    large = candidates.where(is_large).select("a", "b").distinct()
+    for end in ("a", "b"):
+        large = large.join(first.select(F.col("set").alias(end), F.col("size").alias(f"size_{end}"),
+                                        F.col("wide").alias(f"wide_{end}")), end)
+    large = large.mapInArrow(differ_little, "a bigint, b bigint")
+    clusters = components(candidates.where(~is_large).select("a", "b").union(large))
+    links = _compare(docs, first.select("set", "doc"), clusters, n, percent, weights)
     groups = components(links).withColumnRenamed("node", "doc")
-    named = first.join(groups, "doc", "left").select("set", F.coalesce("component", "doc").alias("component"))
+    named = first.select("set", "doc").join(groups, "doc", "left").select("set", F.coalesce("component", "doc").alias("component"))
     return (sets.join(named, "set", "left")
             .select(F.col("doc").alias(id_col), F.col("size").alias("n_shingles"),
                     F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc")).alias("component_id")))
@@ -275,14 +329,15 @@ def _posted(a: dict[str, np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
                                  "place": a["place"][order].astype(np.int32)})
     table = packed.pack(home, {"set": a["set"][used], "size": a["size"][used].astype(np.int32), "sketch": a["sketch"][used]})
     counts = np.stack([np.bincount(home, minlength=buckets)[found], np.bincount(bucket, minlength=buckets)[found]], axis=1)
-    spread = packed.pack(packed.bucket_of(mix(a["doc"].view(np.uint64)), buckets),
-                         {"doc": a["doc"], "doc_set": a["doc_set"], "doc_size": a["doc_size"].astype(np.int32)})
+    home = packed.bucket_of(mix(a["doc"].view(np.uint64)), buckets)
+    wide = packed.pack_lists(home, a["wide"], _wide_words(a["doc_size"]))
+    spread = packed.pack(home, {"doc": a["doc"], "doc_set": a["doc_set"], "doc_size": a["doc_size"].astype(np.int32)})
     none = lambda rows: pa.nulls(rows, pa.binary())
     names = [packed.BUCKET, *_COLUMNS]
     yield pa.RecordBatch.from_arrays([*posts.columns, *table.columns[1:],
                                       pa.array([x.astype(np.int32).tobytes() for x in counts], pa.binary()),
-                                      *[none(len(found))] * 3], names=names)
-    yield pa.RecordBatch.from_arrays([spread.columns[0], *[none(spread.num_rows)] * 7, *spread.columns[1:]], names=names)
+                                      *[none(len(found))] * 4], names=names)
+    yield pa.RecordBatch.from_arrays([spread.columns[0], *[none(spread.num_rows)] * 7, *spread.columns[1:], wide], names=names)
 
 
 def _compare(docs: DataFrame, first: DataFrame, clusters: DataFrame, n: int, percent: int, weights) -> DataFrame:
@@ -295,7 +350,7 @@ def _compare(docs: DataFrame, first: DataFrame, clusters: DataFrame, n: int, per
                        .alias("meeting")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc, block, meeting, sets, sketches = [], [], [], [], []
+        doc, block, meeting, sets, sketches, wide = [], [], [], [], [], []
         for batch in batches:
             doc.append(_column(batch, "doc").to_numpy())
             block.append(_column(batch, "block").to_numpy())
@@ -304,6 +359,7 @@ def _compare(docs: DataFrame, first: DataFrame, clusters: DataFrame, n: int, per
                 own = GramSets(part.words(fold_case=True), n, weights.value)
                 sets += np.split(own.grams, own.bounds[1:-1])
                 sketches.append(own.sketches)
+                wide += np.split(own.wide_sketches(), np.cumsum(_wide_words(own.sizes))[:-1])
         if not sets:
             return
         doc, block, meeting, sketches = map(np.concatenate, (doc, block, meeting, sketches))
@@ -311,7 +367,8 @@ def _compare(docs: DataFrame, first: DataFrame, clusters: DataFrame, n: int, per
         left, right = [], []
         for own in np.split(order, np.flatnonzero(np.diff(meeting[order])) + 1):
             if len(own) > 1:
-                a, b = _exact_links(doc[own], block[own], [sets[i] for i in own], sketches[own], percent)
+                a, b = _exact_links(doc[own], block[own], [sets[i] for i in own], sketches[own],
+                                    [wide[i] for i in own], percent)
                 left += a
                 right += b
         yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])

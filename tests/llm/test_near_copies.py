@@ -24,14 +24,14 @@ def expected(rows, n, percent):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
-@pytest.mark.parametrize("n, percent, block", [(3, 90, 4096), (5, 80, 4096), (3, 80, 10)])
+@pytest.mark.parametrize("n, percent, block", [(3, 90, 4096), (5, 80, 10)])
 def test_matches_all_pairs(spark, monkeypatch, n, percent, block):
     monkeypatch.setattr(subject, "BLOCK_SETS", block)
     rng = random.Random(percent + n)
     vocabulary = [f"w{k}" for k in range(300)]
     rows = []
     for _ in range(12):
-        base = rng.choices(vocabulary, k=rng.choice([4, 20, 60, 150]))
+        base = rng.choices(vocabulary, k=rng.choice([4, 20, 150, 700, 1100]))
         for _ in range(rng.choice([1, 3, 40])):
             copy = list(base)
             for _ in range(rng.choice([0, 1, 2, 4, 8]) * len(base) // 100 + rng.randrange(2)):
