@@ -31,7 +31,7 @@ def clean_line(line: Column | str, line_no: Column | str) -> Column:
     """Drop a byte-order mark at the start of line 1 and one trailing CR."""
     line, line_no = _col(line), _col(line_no)
     no_bom = F.when((line_no == 1) & line.startswith(BYTE_ORDER_MARK),
-                    F.substring(line, 2, 1 << 30)).otherwise(line)
+                    F.substr(line, F.lit(2))).otherwise(line)
     return F.regexp_replace(no_bom, "\r\\z", "")
 
 

@@ -15,7 +15,7 @@ from dealflow.sources.extracts import Extracts
 def approx_distinct_customers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct ordering customers per order day: HyperLogLog++ for large days, exact for small ones."""
     orders = Extracts(spark, source_dir).orders
-    return sketches.approx_distinct_by(orders, "order_date", "customer_id", rsd=0.01, name="customers_est")
+    return sketches.approx_distinct_by(orders, "order_date", "customer_id", name="customers_est")
 
 
 def deal_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -218,7 +218,7 @@ where coalesce(l.local_count, 0) <> coalesce(r.remote_count, 0)
 DEAL_LISTING_CRAWL_SQL = f"""
 with recursive c as (
     select listing_id, start_cursor,
-           coalesce(cast(json_extract(body, '$.additional_data.pagination.more_items_in_collection') as boolean), false) as more,
+           cast(json_extract(body, '$.additional_data.pagination.more_items_in_collection') as boolean) as more,
            cast(json_extract(body, '$.additional_data.pagination.next_start') as bigint) as next_start,
            coalesce(json_array_length(json_extract(body, '$.data')), 0) as n_deals
     from (select *, row_number() over (partition by listing_id, start_cursor order by fetched_at desc, page_id desc) as rn
@@ -230,7 +230,7 @@ walk(listing_id, pages, deals, more, nextc) as (
     select w.listing_id, w.pages + 1, w.deals + c.n_deals, c.more, case when c.more then c.next_start end
     from walk w join c on c.listing_id = w.listing_id and c.start_cursor = w.nextc
 ),
-last as (select listing_id, pages, deals, not more as complete from (
+last as (select listing_id, pages, deals, coalesce(not more, false) as complete from (
     select *, row_number() over (partition by listing_id order by pages desc) as rn from walk) where rn = 1)
 select l.listing_id, cast(coalesce(last.pages, 0) as bigint) as pages, cast(coalesce(last.deals, 0) as bigint) as deals,
        coalesce(last.complete, false) as complete

@@ -38,7 +38,7 @@ def order_mart_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
 def payment_stream_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running per-order payment totals by method from the payment stream, each payment once."""
     log, checkpoint = streams.stream_paths(spark, work_dir(spark, "payment_stream_order_totals", source_dir))
-    streams.payment_totals_stream(stream_table(spark, source_dir, SHOP_PAYMENTS, file_glob="shop_payments.parquet"),
+    streams.payment_totals_stream(stream_table(spark, source_dir, SHOP_PAYMENTS, table="shop_payments"),
                                   log, checkpoint)
     streams.compact_payment_totals(log)
     return streams.payment_totals_result(log)
@@ -47,7 +47,7 @@ def payment_stream_order_totals(spark: SparkSession, source_dir: str) -> DataFra
 def order_status_stream_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current row of every order from the order change stream, newest update winning."""
     log, checkpoint = streams.stream_paths(spark, work_dir(spark, "order_status_stream_latest", source_dir))
-    streams.order_state_stream(stream_table(spark, source_dir, SHOP_ORDERS, file_glob="shop_orders.parquet"),
+    streams.order_state_stream(stream_table(spark, source_dir, SHOP_ORDERS, table="shop_orders"),
                                log, checkpoint)
     streams.compact_order_state(log)
     return streams.order_state_result(log)
@@ -56,7 +56,7 @@ def order_status_stream_latest(spark: SparkSession, source_dir: str) -> DataFram
 def daily_payments_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily payment totals from the payment stream; payments loaded after the 48-hour close go aside."""
     log, checkpoint = streams.stream_paths(spark, work_dir(spark, "daily_payments_watermarked", source_dir))
-    streams.daily_payments_stream(stream_table(spark, source_dir, SHOP_PAYMENTS, file_glob="shop_payments.parquet"),
+    streams.daily_payments_stream(stream_table(spark, source_dir, SHOP_PAYMENTS, table="shop_payments"),
                                   log, checkpoint)
     streams.compact_daily_payments(log)
     return streams.daily_payments_result(log)
@@ -65,7 +65,7 @@ def daily_payments_watermarked(spark: SparkSession, source_dir: str) -> DataFram
 def deal_lines_stream_import(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deal file lines imported as they arrive, malformed ones quarantined."""
     log, checkpoint = streams.stream_paths(spark, work_dir(spark, "deal_lines_stream_import", source_dir))
-    streams.deal_lines_stream(stream_table(spark, source_dir, DEAL_LINES, file_glob="deal_lines.parquet"),
+    streams.deal_lines_stream(stream_table(spark, source_dir, DEAL_LINES, table="deal_lines"),
                               log, checkpoint)
     return streams.deal_lines_result(log)
 

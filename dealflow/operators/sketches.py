@@ -13,21 +13,14 @@ from pyspark.sql import functions as F
 from dealflow.sinks.tables import reliable_checkpoint
 
 
-def approx_distinct_by(df: DataFrame, group: str, column: str, rsd: float = 0.01,
-                       name: str = "estimate", exact_below: int = 20_000) -> DataFrame:
-    """Distinct non-NULL ``column`` values per ``group``, within a few percent.
-
-    Every group gets a HyperLogLog++ estimate (relative error ``rsd``). Below
-    ``exact_below`` a single hash collision is already a large relative error, so
-    groups whose estimate is that small are counted exactly in a second pass that
-    reads only their rows. When groups are large, that pass reads nothing.
+def approx_distinct_by(df: DataFrame, group: str, column: str, name: str = "estimate") -> DataFrame:
+    """Distinct non-NULL ``column`` values per ``group``, in one pass.
+
+    Theta sketches of 2**14 values are exact for groups up to that size and within about
+    1% beyond it; a group of only NULLs has 0.
     """
-    estimates = df.groupBy(group).agg(F.approx_count_distinct(column, rsd).alias("_est"))
-    small = estimates.where(F.col("_est") < exact_below).select(group)
-    exact = (df.join(small, group, "left_semi")
-             .groupBy(group).agg(F.count_distinct(column).alias("_exact")))
-    return (estimates.join(exact, group, "left")
-            .select(group, F.coalesce("_exact", "_est").cast("double").alias(name)))
+    estimate = F.expr(f"theta_sketch_estimate(theta_sketch_agg(`{column}`, 14))")
+    return df.groupBy(group).agg(estimate.cast("double").alias(name))
 
 
 def approx_quantiles_by(df: DataFrame, group: str, column: str, quantiles: dict[str, float],

@@ -4,15 +4,15 @@ Batch ``d`` holds the order rows ingested and the payment rows loaded on UTC day
 ``d``. The stored state has three parts, written together as one version:
 
 * ``orders`` -- the current row of every order seen so far (newest ``updated_at``);
-* ``payments`` -- per order id, running per-method sums, plain total and count of
-  the distinct payments seen so far, whether or not the order has arrived yet;
-* ``days`` -- the batch days already merged.
-
-Merging is associative (newest version wins; sums add, with NULL only while every
-term is NULL), so merging several pending days in one step gives the same state
-as merging them one by one in day order. Days already in ``days`` are skipped,
-which makes re-running a batch a no-op, and a stopped run resumes after the last
-committed version.
+* ``payments`` -- per load day and order id, per-method sums, plain total and count
+  of the distinct payments, whether or not the order has arrived yet;
+* ``days`` -- the batch days merged, with the number of rows that each had.
+
+A day whose rows have grown since it was merged (a run at noon sees half a day) is
+merged again: its sums are replaced as a whole, and the newest order version wins
+anyway. Other merged days are skipped, which makes re-running a batch a no-op, and
+a stopped run resumes after the last committed version. Copies of a payment share
+their load time, so they always meet in the same day.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.calendar import utc_day
-from dealflow.operators.payments import payment_totals
+from dealflow.operators.payments import method_amount
 from dealflow.operators.versions import latest_by_key
 from dealflow.schemas import MONEY, PAYMENT_METHODS
 from dealflow.sinks.tables import FileListing
@@ -32,12 +32,6 @@ _SUMS = [f"{m}_amount" for m in PAYMENT_METHODS] + ["amount"]
 _PARTS = ("orders", "payments", "days")
 
 
-def _add_nullable(a: Column, b: Column) -> Column:
-    """Sum of two partial sums where NULL means 'no non-NULL term yet'."""
-    return F.when(a.isNull() & b.isNull(), F.lit(None).cast(MONEY)).otherwise(
-        (F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))).cast(MONEY))
-
-
 class IncrementalOrderMart:
     """Stored, incrementally merged order mart under ``path``."""
 
@@ -63,14 +57,16 @@ class IncrementalOrderMart:
         base = self._vpath(committed[-1])
         return {part: self.spark.read.parquet(f"{base}/{part}") for part in _PARTS}
 
-    def merged_days(self) -> set:
+    def merged_days(self) -> dict:
+        """The merged days and the number of rows that each had."""
         state = self.state()
-        return set() if state is None else {r.day for r in state["days"].collect()}
+        return {} if state is None else {r.day: r.rows for r in state["days"].collect()}
 
     def merge(self, orders: DataFrame, payments: DataFrame, days: Sequence) -> dict[str, DataFrame]:
-        """Merge the batches of ``days`` (skipping days already merged) and commit a new version."""
+        """Merge the batches of ``days`` (skipping those merged with all their rows) and commit a new version."""
         done = self.merged_days()
-        todo = sorted(d for d in set(days) if d not in done)
+        rows = arrived_rows(orders, payments)
+        todo = sorted(d for d in set(days) if d not in done or done[d] != rows.get(d, 0))
         state = self.state()
         if not todo:
             return state
@@ -80,26 +76,21 @@ class IncrementalOrderMart:
                       .select("order_id", "customer_id", "order_date", "status", "updated_at"))
         new_payments = (payments.join(pending, utc_day("loaded_at") == F.col("_day"), "left_semi")
                         .dropDuplicates(["payment_id"]))
-        partial = payment_totals(new_payments.select("order_id", "payment_method", "amount"), multiplier=1,
-                                 total_name="amount", count_name="payments")
+        partial = (new_payments.where(F.col("order_id").isNotNull())
+                   .groupBy(utc_day("loaded_at").alias("day"), "order_id").agg(*_day_sums()))
+        new_days = self.spark.createDataFrame([(d, rows.get(d, 0)) for d in todo], "day date, rows long")
         if state is None:
             orders_state = latest_by_key(new_orders, "order_id", "updated_at")
-            pay_state = partial.where(F.col("order_id").isNotNull())
-            days_state = self.spark.createDataFrame([(d,) for d in todo], "day date")
+            pay_state, days_state = partial, new_days
         else:
             orders_state = latest_by_key(state["orders"].unionByName(new_orders), "order_id", "updated_at")
-            old = state["payments"].select("order_id", *[F.col(c).alias(f"_old_{c}") for c in _SUMS],
-                                           F.col("payments").alias("_old_payments"))
-            joined = old.join(partial.where(F.col("order_id").isNotNull()), "order_id", "full_outer")
-            pay_state = joined.select(
-                "order_id", *[_add_nullable(F.col(f"_old_{c}"), F.col(c)).alias(c) for c in _SUMS],
-                (F.coalesce(F.col("_old_payments"), F.lit(0)) + F.coalesce(F.col("payments"), F.lit(0)))
-                .alias("payments"))
-            days_state = state["days"].unionByName(self.spark.createDataFrame([(d,) for d in todo], "day date"))
+            again = F.broadcast(new_days.select("day"))
+            pay_state = state["payments"].join(again, "day", "left_anti").unionByName(partial)
+            days_state = state["days"].join(again, "day", "left_anti").unionByName(new_days)
         versions = self._versions()
         target = self._vpath((versions[-1] + 1) if versions else 1)
         orders_state.write.parquet(f"{target}/orders")
-        pay_state.select("order_id", *_SUMS, "payments").write.parquet(f"{target}/payments")
+        pay_state.write.parquet(f"{target}/payments")
         days_state.write.parquet(f"{target}/days")
         self.spark.createDataFrame([(len(todo),)], "merged_days int").write.parquet(f"{target}/_commit")
         return self.state()
@@ -107,13 +98,24 @@ class IncrementalOrderMart:
     def mart(self) -> DataFrame:
         """The order mart over the merged state: one row per order id."""
         state = self.state()
-        joined = state["orders"].join(state["payments"], "order_id", "left")
+        totals = state["payments"].groupBy("order_id").agg(*[F.sum(c).cast(MONEY).alias(c) for c in _SUMS])
+        joined = state["orders"].join(totals, "order_id", "left")
         return joined.select("order_id", "customer_id", "order_date", "status", "amount",
                              *[f"{m}_amount" for m in PAYMENT_METHODS])
 
 
-def batch_days(orders: DataFrame, payments: DataFrame) -> list:
-    """The UTC days on which order or payment rows arrived (one small row per day)."""
+def _day_sums() -> list[Column]:
+    by_method = [method_amount(m).alias(f"{m}_amount") for m in PAYMENT_METHODS]
+    return [*by_method, F.sum("amount").cast(MONEY).alias("amount"), F.count(F.lit(1)).alias("payments")]
+
+
+def arrived_rows(orders: DataFrame, payments: DataFrame) -> dict:
+    """Per UTC day, how many order and payment rows arrived (one small row per day)."""
     days = (orders.select(utc_day("ingested_at").alias("day"))
-            .union(payments.select(utc_day("loaded_at").alias("day"))).distinct())
-    return sorted(r.day for r in days.collect())
+            .union(payments.select(utc_day("loaded_at").alias("day"))).groupBy("day").count())
+    return {r["day"]: r["count"] for r in days.collect()}
+
+
+def batch_days(orders: DataFrame, payments: DataFrame) -> list:
+    """The UTC days on which order or payment rows arrived."""
+    return sorted(arrived_rows(orders, payments))

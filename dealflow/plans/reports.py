@@ -150,8 +150,8 @@ def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
         exact = df.groupBy(*df.columns).agg(_count().alias("_copies"))
         per_key = exact.groupBy(key).agg(F.sum("_copies").alias("_rows"), _count().alias("_distinct"))
         parts.append(per_key.agg(
-            F.sum("_rows").cast("bigint").alias("rows"),
-            F.sum("_distinct").cast("bigint").alias("distinct_rows"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.sum("_distinct"), F.lit(0)).cast("bigint").alias("distinct_rows"),
             F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
         ).select(F.lit(name).alias("table_name"), "rows", "distinct_rows", "repeated_keys"))
     out = parts[0]

@@ -26,12 +26,14 @@ from dealflow.sinks.tables import FileListing
 
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = 1000,
-                 file_glob: str | None = None) -> DataFrame:
-    """Stream the Parquet files under ``path`` (optionally only names matching ``file_glob``)."""
+                 table: str | None = None) -> DataFrame:
+    """Stream the Parquet files under ``path``, or those of its table ``<table>.parquet``.
+
+    A table may be one file or a folder of part files. A file stream refuses the plain
+    path of a single file but takes a pattern, which here matches exactly one name.
+    """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(path)
+    return reader.parquet(f"{path.rstrip('/')}/{table}.parque[t]" if table else path)
 
 
 class BatchLog:

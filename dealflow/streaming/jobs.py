@@ -1,12 +1,15 @@
 """Streaming jobs over arriving payments, order versions and deal file lines.
 
-Each job reads its table as a stream, removes redelivered copies with bounded
-state, and appends per-batch results to a :class:`BatchLog`; the ``*_result``
-functions merge the log into the job's current answer.
+Each job reads its table as a stream and appends per-batch results to a
+:class:`BatchLog`; the ``*_result`` functions merge the log into the job's current
+answer. Rows count however late they arrive: redelivered copies are told by the
+keys of earlier batches, which the log keeps, and not by a time limit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,18 +29,39 @@ def _sum_nullable(c: str) -> Column:
     return F.sum(c).cast(MONEY).alias(c)
 
 
+def _each_once(log: BatchLog, key: str, time: str, handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Give ``handle`` only the rows whose key no earlier batch had, each key once.
+
+    Copies of a row agree in ``time``, so only keys from the batch's own time range are
+    looked up. The keys are logged after the batch's results; a batch stopped in between
+    is repeated with the same rows.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if log.has("seen", batch_id):
+            return
+        first, last = batch.agg(F.min(time), F.max(time)).first()
+        seen = log.read("seen", batch.select(key, time).schema)
+        if first is not None:
+            seen = seen.where(F.col(time).between(F.lit(first), F.lit(last)))
+        new = batch.dropDuplicates([key]).join(seen.select(key), key, "left_anti").select(batch.columns).persist()
+        handle(new, batch_id)
+        log.append("seen", batch_id, new.select(key, time))
+        new.unpersist()
+
+    return run
+
+
 # Payments -> running per-order totals.
 
-def payment_totals_stream(payments: DataFrame, log: BatchLog, checkpoint: str, dedup_delay: str = "1 day") -> None:
+def payment_totals_stream(payments: DataFrame, log: BatchLog, checkpoint: str) -> None:
     """Fold arriving payments into per-order partial totals, each payment counted once."""
-    distinct = payments.withWatermark("loaded_at", dedup_delay).dropDuplicates(["payment_id", "loaded_at"])
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("order_id").isNotNull())
         log.append("totals", batch_id, payment_totals(rows.select("order_id", "payment_method", "amount"),
                                                       multiplier=1, count_name="payments"))
 
-    run_available(distinct, handle, checkpoint)
+    run_available(payments, _each_once(log, "payment_id", "loaded_at", handle), checkpoint)
 
 
 TOTALS_SCHEMA = ("order_id long, " + ", ".join(f"{c} decimal(18,2)" for c in METHOD_SUMS)
@@ -58,15 +82,12 @@ def payment_totals_result(log: BatchLog) -> DataFrame:
 
 # Order versions -> current state per order.
 
-def order_state_stream(orders: DataFrame, log: BatchLog, checkpoint: str, dedup_delay: str = "1 day") -> None:
+def order_state_stream(orders: DataFrame, log: BatchLog, checkpoint: str) -> None:
     """Append each batch's newest version per order; older late versions lose on read."""
-    distinct = orders.withWatermark("ingested_at", dedup_delay).dropDuplicates(["order_id", "updated_at",
-                                                                                 "ingested_at"])
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.append("versions", batch_id, latest_by_key(batch, "order_id", "updated_at"))
 
-    run_available(distinct, handle, checkpoint)
+    run_available(orders, handle, checkpoint)
 
 
 def order_state_result(log: BatchLog) -> DataFrame:
@@ -90,15 +111,13 @@ def compact_payment_totals(log: BatchLog) -> None:
 
 # Payments -> daily totals with a 48-hour close.
 
-def daily_payments_stream(payments: DataFrame, log: BatchLog, checkpoint: str, dedup_delay: str = "1 day") -> None:
+def daily_payments_stream(payments: DataFrame, log: BatchLog, checkpoint: str) -> None:
     """Per batch: on-time partial day totals, late-day counts, and the late rows themselves.
 
     A payment is on time when it was loaded at most 48 hours after the end of its
     UTC payment day; later ones go to the ``late`` side table and only their count
     reaches the daily result.
     """
-    distinct = payments.withWatermark("loaded_at", dedup_delay).dropDuplicates(["payment_id", "loaded_at"])
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         day = utc_day("paid_at")
         close = utc_day_start(F.date_add(day, 1)) + F.expr(f"INTERVAL {ON_TIME_HOURS} HOURS")
@@ -110,7 +129,7 @@ def daily_payments_stream(payments: DataFrame, log: BatchLog, checkpoint: str, d
             F.count_if(~F.col("on_time")).alias("dropped_late")))
         tagged.unpersist()
 
-    run_available(distinct, handle, checkpoint)
+    run_available(payments, _each_once(log, "payment_id", "loaded_at", handle), checkpoint)
 
 
 DAYS_SCHEMA = "pay_day date, payments long, amount_sum decimal(18,2), dropped_late long"
@@ -134,10 +153,8 @@ def compact_daily_payments(log: BatchLog) -> None:
 
 # Deal file lines -> parsed deals and quarantine.
 
-def deal_lines_stream(lines: DataFrame, log: BatchLog, checkpoint: str, dedup_delay: str = "1 day") -> None:
+def deal_lines_stream(lines: DataFrame, log: BatchLog, checkpoint: str) -> None:
     """Parse arriving lines; well-formed deals and malformed lines go to separate parts."""
-    distinct = lines.withWatermark("received_at", dedup_delay).dropDuplicates(["line_id", "received_at"])
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         parsed = import_deal_lines(batch)
@@ -146,7 +163,7 @@ def deal_lines_stream(lines: DataFrame, log: BatchLog, checkpoint: str, dedup_de
             batch.select("line_id", "line").dropDuplicates(["line_id"]), "line_id", "left"))
         batch.unpersist()
 
-    run_available(distinct, handle, checkpoint)
+    run_available(lines, _each_once(log, "line_id", "received_at", handle), checkpoint)
 
 
 def deal_lines_result(log: BatchLog) -> DataFrame:
