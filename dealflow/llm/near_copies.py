@@ -46,6 +46,8 @@ _COLUMNS = {"gram": "<u8", "owner": "<i4", "place": "<i4", "set": "<u8", "size":
 
 #: Larger sets differ by more n-grams than a 256-bit sketch can tell; they have a wide one too.
 _WIDE_FROM = 400
+#: Unrelated large sets differ in 128 of the 256 bits, with a deviation of 8; so few tell that sets are related.
+_RELATED = 80
 
 
 def _wide_words(sizes: np.ndarray) -> np.ndarray:
@@ -190,11 +192,12 @@ def _meetings(a: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
             last = np.searchsorted(size[start:start + count], size[start + k] * 100 // percent, "right")
             others = k + 1 + np.flatnonzero(groups.label[k + 1:last] != groups.label[k])
             others = others[linked(np.full(len(others), start + k), start + others)]
-            if len(others):
-                groups.join(k, others)
-                # A later filter must not break these links, which stand for others: size 0 keeps them from it.
-                found.append(np.stack([np.full(len(others), ids[start + k]), ids[start + others],
-                                       np.zeros(len(others), np.uint64)]))
+            differ = np.bitwise_count(sketch[owner[start + k]] ^ sketch[owner[start + others]]).sum(axis=-1)
+            close = (size[start + others] < _WIDE_FROM) | (differ <= _RELATED)
+            groups.join(k, others[close])
+            # A later filter must not break the links that stand for others: size 0 keeps them from it.
+            found.append(np.stack([np.full(len(others), ids[start + k]), ids[start + others],
+                                   np.where(close, 0, size[start + k]).astype(np.uint64)]))
     pairs = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.uint64)
     pairs[:2].sort(axis=0)
     left, right, size = np.unique(pairs, axis=1).view(np.int64)
