@@ -8,14 +8,14 @@ Order of work:
 3. Only when every check passes (the gate): write the deal file from the stored
    deal mart, then publish every exported deal from the stored deal mart.
 
-A run is identified by its run folder. Every publishing attempt writes its request
-log to its own folder in it; a rerun reads the committed attempts and sends only
-deals whose order has no successful create there, so a stop and restart never
-resends a deal that an earlier attempt of the run loaded.
+A run is identified by its run folder, so every day needs one of its own. A restart in
+the same folder goes on from what the run has stored, marts, check results, deal file
+and outcomes alike, even if the extracts have changed since; no deal is sent twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.deal import whole_value
 from dealflow.plans import checks, marts
+from dealflow.plans.publish_once import publish_once
 from dealflow.sinks import crm
 from dealflow.sinks.deal_file import write_deal_file
-from dealflow.sinks.tables import FileListing, materialize
+from dealflow.sinks.tables import FileListing, VersionedTable
 
 
 @dataclass(frozen=True)
 class DailyRun:
-    """What one run produced: the check report and, when the gate opened, the publish log."""
+    """What one run produced: the check report and, when the gate opened, an outcome per deal."""
 
     checks: DataFrame
     gate_open: bool
@@ -43,14 +44,21 @@ def _deals_for_publishing(deal_mart: DataFrame) -> DataFrame:
                             whole_value("deal_value").alias("value"))
 
 
+def _stored(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that the run stored at ``path``, built if there is none yet."""
+    table = VersionedTable(spark, path)
+    found = table.read()
+    return table.write(build()) if found is None else found
+
+
 def run_daily(spark: SparkSession, orders: DataFrame, payments: DataFrame, customers: DataFrame, run_dir: str,
               transport: crm.Transport, tokens: crm.TokenProvider, run_date: str | None = None,
               parallelism: int | None = None) -> DailyRun:
     """Build, store and check the marts; export and publish only when every check passes."""
-    order = materialize(marts.order_mart(orders, payments), f"{run_dir}/marts/order_mart")
-    deal = materialize(marts.deal_mart_from_order_mart(order, customers), f"{run_dir}/marts/deal_mart")
-    customer = materialize(marts.customer_mart(customers, order), f"{run_dir}/marts/customer_mart")
-    report = materialize(checks.check_marts(deal, order, customer), f"{run_dir}/checks")
+    order = _stored(spark, f"{run_dir}/marts/order_mart", lambda: marts.order_mart(orders, payments))
+    deal = _stored(spark, f"{run_dir}/marts/deal_mart", lambda: marts.deal_mart_from_order_mart(order, customers))
+    customer = _stored(spark, f"{run_dir}/marts/customer_mart", lambda: marts.customer_mart(customers, order))
+    report = _stored(spark, f"{run_dir}/checks", lambda: checks.check_marts(deal, order, customer))
     gate_open = report.where(~F.col("passed")).isEmpty()
     result = report.withColumn("gate_open", F.lit(gate_open))
     if not gate_open:
@@ -64,12 +72,6 @@ def run_daily(spark: SparkSession, orders: DataFrame, payments: DataFrame, custo
     else:
         deal_file = write_deal_file(deal, f"{run_dir}/export/deals-{len(exports) + 1:04d}.csv")
 
-    requests_root = f"{run_dir}/requests"
-    attempts = sorted(files.children(requests_root))
-    committed = [f"{requests_root}/{a}" for a in attempts if files.exists(f"{requests_root}/{a}/_SUCCESS")]
-    log_so_far = (spark.read.parquet(*committed) if committed
-                  else spark.createDataFrame([], "order_id long, http_code int"))
-    new_attempt = f"{requests_root}/attempt-{len(attempts) + 1:04d}"
-    crm.publish_pending(_deals_for_publishing(deal), log_so_far, transport, tokens, new_attempt,
-                        parallelism=parallelism, run_date=run_date)
-    return DailyRun(result, True, deal_file, crm.outcomes(spark.read.parquet(*committed, new_attempt)))
+    outcomes = publish_once(_deals_for_publishing(deal), transport, tokens, f"{run_dir}/publish",
+                            parallelism=parallelism, run_date=run_date)
+    return DailyRun(result, True, deal_file, outcomes)

@@ -9,7 +9,7 @@ Side effects and laziness: every action on a sending DataFrame would send again,
 so :func:`publish` writes the request log exactly once and returns a read of it.
 A task retried after a lost executor can still resend the rows of that task,
 so delivery is at least once; :func:`publish_pending` skips orders whose create
-already succeeded, which makes reruns safe.
+already succeeded. ``dealflow.plans.publish_once`` creates every deal exactly once.
 
 Tokens come from a caller-supplied provider on the executors and never appear in
 a column, an option or a log line.
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 from typing import Any, Protocol
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,10 +85,18 @@ class HttpTransport:
         return {"conn": self._connect()}
 
     def create_deal(self, session: dict, payload: str, token: str) -> tuple[int | None, str | None]:
-        path = urllib.parse.urlsplit(self.base_url).path.rstrip("/") + "/deals"
-        headers = {"Content-Type": "application/json", "Authorization": f"Bearer {token}"}
+        return self._request(session, "POST", "/deals", token, payload.encode("utf-8"))
+
+    def list_deals(self, session: dict, start: int, limit: int, token: str) -> tuple[int | None, str | None]:
+        """One page of the deal listing: ``GET {base_url}/deals?start=..&limit=..``."""
+        return self._request(session, "GET", f"/deals?start={start}&limit={limit}", token)
+
+    def _request(self, session: dict, method: str, target: str, token: str,
+                 body: bytes | None = None) -> tuple[int | None, str | None]:
+        path = urllib.parse.urlsplit(self.base_url).path.rstrip("/") + target
+        headers = {"Authorization": f"Bearer {token}"} | ({"Content-Type": "application/json"} if body else {})
         try:
-            session["conn"].request("POST", path, body=payload.encode("utf-8"), headers=headers)
+            session["conn"].request(method, path, body=body, headers=headers)
             resp = session["conn"].getresponse()
             return resp.status, resp.read().decode("utf-8", "replace")
         except (http.client.HTTPException, OSError) as err:
@@ -98,7 +106,9 @@ class HttpTransport:
 
 
 def _send_batches(batches: Iterator[pd.DataFrame], transport: Transport, tokens: TokenProvider,
-                  auto_refresh: bool) -> Iterator[pd.DataFrame]:
+                  auto_refresh: bool, may_resend: bool) -> Iterator[pd.DataFrame]:
+    if not may_resend and TaskContext.get().attemptNumber() > 0:
+        raise RuntimeError("an earlier attempt of this task may have sent some of its deals")
     session = transport.open()
     token = tokens.token(False)
     carried = ["_key", "_seq", "title", "status", "value", "payload"]
@@ -151,12 +161,13 @@ def ship_by_value(*objects: Any) -> None:
 
 def publish(deals: DataFrame, transport: Transport, tokens: TokenProvider, out_path: str,
             key: str = "order_id", parallelism: int | None = None, auto_refresh: bool = True,
-            run_date: str | None = None) -> DataFrame:
+            run_date: str | None = None, may_resend: bool = True) -> DataFrame:
     """Send one create request per deal row and store the request log once.
 
     ``deals`` has ``key, title, status, value``. Returns the stored request log read
     back: one row per request (a 401 followed by a resend gives two), with
-    ``final`` marking the request that decides the deal's outcome.
+    ``final`` marking the request that decides the deal's outcome. Without
+    ``may_resend``, a task that Spark retries fails instead of sending its rows again.
     """
     spark = deals.sparkSession
     rows = deals.select(F.col(key).cast("long").alias("_key"), F.monotonically_increasing_id().alias("_seq"),
@@ -165,7 +176,7 @@ def publish(deals: DataFrame, transport: Transport, tokens: TokenProvider, out_p
     if parallelism:
         rows = rows.repartition(parallelism)
     ship_by_value(transport, tokens)
-    sent = rows.mapInPandas(lambda it: _send_batches(it, transport, tokens, auto_refresh), REQUEST_LOG_SCHEMA)
+    sent = rows.mapInPandas(lambda it: _send_batches(it, transport, tokens, auto_refresh, may_resend), REQUEST_LOG_SCHEMA)
     stamped = sent.select(
         F.xxhash64(F.lit(out_path), "_seq", "attempt").alias("send_id"),
         F.lit(run_date).cast("date").alias("run_date") if run_date else F.current_date().alias("run_date"),
@@ -177,8 +188,12 @@ def publish(deals: DataFrame, transport: Transport, tokens: TokenProvider, out_p
 
 def outcomes(request_log: DataFrame, key: str = "order_id") -> DataFrame:
     """One row per deal: its final request's code and ``loaded`` or ``failed``."""
-    return (request_log.where("final")
-            .select(key, "title", "status", "value", "http_code", load_outcome("http_code").alias("outcome")))
+    return with_outcome(request_log.where("final").select(key, "title", "status", "value", "http_code"))
+
+
+def with_outcome(replies: DataFrame) -> DataFrame:
+    """``replies`` with ``outcome``: ``loaded`` or ``failed`` by ``http_code``."""
+    return replies.withColumn("outcome", load_outcome("http_code"))
 
 
 def as_send_log(request_log: DataFrame) -> DataFrame:

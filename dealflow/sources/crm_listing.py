@@ -4,7 +4,7 @@ The listing is paged by offset: a page at ``start`` with ``limit`` items says
 whether more items follow and where the next page starts (``start + limit``).
 Offsets are therefore known in advance, so a wave of ``wave`` pages is fetched by
 as many tasks at once; fetching stops after the first wave holding a page that
-says no more items (or a page that could not be read after retries). Each reply
+says no more items, and fails if a page before it can't be read after retries. Each reply
 becomes a row in the layout of the recorded listing replies (``page_id,
 listing_id, start_cursor, fetched_at, http_code, body``), so the listing parsers
 apply to fetched and recorded pages alike. Listing requests change nothing on
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import itertools
 from collections.abc import Iterator
 from typing import Any, Protocol
 
@@ -69,8 +70,7 @@ def _fetch_offsets(batches: Iterator[pd.DataFrame], transport: ListingTransport,
 
 
 def fetch_listing(spark: SparkSession, transport: ListingTransport, tokens: TokenProvider, listing_id: int,
-                  out_path: str, limit: int = 100, wave: int = 16, retries: int = 2,
-                  max_waves: int = 100_000) -> DataFrame:
+                  out_path: str, limit: int = 100, wave: int = 16, retries: int = 2) -> DataFrame:
     """Fetch every page of one listing run into ``out_path``; returns all stored replies.
 
     Each wave is one Spark job over ``wave`` offsets, written once as its own
@@ -78,7 +78,7 @@ def fetch_listing(spark: SparkSession, transport: ListingTransport, tokens: Toke
     """
     ship_by_value(transport, tokens)
     first = 0
-    for number in range(max_waves):
+    for number in itertools.count():
         offsets = spark.createDataFrame([(first + i * limit,) for i in range(wave)], "start long") \
             .repartition(wave)
         wave_path = f"{out_path.rstrip('/')}/wave={number:06d}"
@@ -88,9 +88,11 @@ def fetch_listing(spark: SparkSession, transport: ListingTransport, tokens: Toke
         more = F.get_json_object("body", "$.additional_data.pagination.more_items_in_collection")
         usable = (fetched.where((F.col("http_code") == 200) & more.isNotNull())
                   .select("start_cursor", (more == "true").alias("more")).collect())
-        last_seen = any(not r.more for r in usable)
-        got = {r.start_cursor for r in usable}
-        if last_seen or len(got) < wave:
+        ends = [r.start_cursor for r in usable if not r.more]
+        needed = range(first, min(ends, default=first + (wave - 1) * limit) + 1, limit)
+        if missing := set(needed) - {r.start_cursor for r in usable}:
+            raise RuntimeError(f"the listing page at {min(missing)} could not be read")
+        if ends:
             break
         first += wave * limit
     return spark.read.schema(DEAL_PAGES).parquet(out_path).select(*DEAL_PAGES.fieldNames())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import json
 import os
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from dealflow.jobs.crm import todays_deals
 from dealflow.plans import marts
 from dealflow.plans.daily_run import run_daily
+from dealflow.plans.publish_once import publish_once
 from dealflow.sinks import crm
 
 
@@ -123,8 +125,6 @@ def test_http_transport_reports_no_reply_without_a_server():
 
 
 def test_retry_rounds_stop_when_a_round_loads_nothing(spark, tmp_out):
-    import datetime as dt
-
     # Made-up send log: order 1 failed once and will load on resend; order 2 is
     # always rejected; order 3 already loaded and must never be resent.
     t = dt.datetime
@@ -142,3 +142,87 @@ def test_retry_rounds_stop_when_a_round_loads_nothing(spark, tmp_out):
     got = sorted((r.round, r.order_id, r.outcome) for r in out.collect())
     assert got == [(1, 1, "loaded"), (1, 2, "failed"), (2, 2, "failed")]
     assert "done" not in {c["title"] for c in _calls(record)}
+
+
+class RememberingCrm:
+    """Made up for the test: keeps created deals as files and ends the worker process once, after some creates."""
+
+    def __init__(self, folder: str, dies_after: int):
+        self.folder = folder
+        self.dies_after = dies_after
+
+    def open(self):
+        return None
+
+    def deals(self):
+        return [json.load(open(f)) for f in sorted(glob.glob(os.path.join(self.folder, "*.json")))]
+
+    def create_deal(self, session, payload, token):
+        now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+        with open(os.path.join(self.folder, f"{uuid.uuid4().hex}.json"), "w") as fh:
+            json.dump(json.loads(payload) | {"add_time": now}, fh)
+        died = os.path.join(self.folder, "died")
+        if len(self.deals()) >= self.dies_after and not os.path.exists(died):
+            open(died, "w").close()
+            os._exit(1)
+        return 200, "{}"
+
+    def list_deals(self, session, start, limit, token):
+        deals = [d | {"id": i} for i, d in enumerate(self.deals())]
+        return 200, json.dumps({"success": True, "data": deals[start:start + limit], "additional_data": {
+            "pagination": {"start": start, "limit": limit, "more_items_in_collection": start + limit < len(deals)}}})
+
+
+def test_a_worker_lost_midway_creates_no_deal_twice(spark, tmp_out):
+    # Orders 0 to 3 have equal deals, so they can only be counted.
+    rows = [(i, "same" if i < 4 else f"deal {i}", "won", 5) for i in range(12)] + [(12, None, None, None)]
+    deals = spark.createDataFrame(rows, "order_id bigint, title string, status string, value int")
+    remote = RememberingCrm(os.path.join(tmp_out, "crm"), dies_after=7)
+    os.makedirs(remote.folder)
+    for _ in range(2):
+        out = publish_once(deals, remote, Tokens(), os.path.join(tmp_out, "run"), parallelism=2, slice_deals=5)
+        assert sorted((r.order_id, r.outcome) for r in out.collect()) == [(i, "loaded") for i in range(13)]
+        assert sorted(str(d.get("title")) for d in remote.deals()) == sorted(str(r[1]) for r in rows)
+    assert os.path.exists(os.path.join(remote.folder, "died"))
+
+
+def test_an_interrupted_slice_is_not_resent_blindly(spark, deals, tmp_out):
+    record = os.path.join(tmp_out, "calls")
+    os.makedirs(record)
+    os.makedirs(os.path.join(tmp_out, "run/slices/slice-000000/attempt-0001/requests"))
+    with pytest.raises(RuntimeError, match="can't list deals"):
+        publish_once(deals, ScriptedCrm(record, {}), Tokens(), os.path.join(tmp_out, "run"))
+    assert _calls(record) == []
+
+
+def test_each_day_has_its_own_marts_and_file(spark, fixture_rows, tmp_out):
+    record = os.path.join(tmp_out, "calls")
+    os.makedirs(record)
+    c, o, p = [d.where("set = 'clean'").drop("set") for d in fixture_rows]
+    changed = p.withColumn("amount", F.expr("cast(amount + 100 as decimal(18,2))"))
+    run = lambda day, payments: spark.read.text(run_daily(
+        spark, o, payments, c, os.path.join(tmp_out, day), ScriptedCrm(record, {}), Tokens()).deal_file).collect()
+    first = run("monday", p)
+    assert run("monday", changed) == first and len(_calls(record)) == 5
+    assert run("tuesday", changed) != first and len(_calls(record)) == 10
+
+
+def test_http_listing_request():
+    class Connection:
+        """Made up for the test: notes the request and replies with an empty page."""
+
+        status = 200
+
+        def request(self, method, path, body=None, headers=None):
+            self.sent = method, path, body, headers
+
+        def getresponse(self):
+            return self
+
+        def read(self):
+            return b'{"data":null}'
+
+    session = {"conn": Connection()}
+    reply = crm.HttpTransport("https://crm.invalid/api/").list_deals(session, 200, 100, "t")
+    assert reply == (200, '{"data":null}')
+    assert session["conn"].sent == ("GET", "/api/deals?start=200&limit=100", None, {"Authorization": "Bearer t"})
