@@ -159,7 +159,7 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts and positions of the personal data in each document."""
     found = find_personal_data(spark.read.parquet(f"{source_dir}/documents.parquet"))
     base = KINDS[:4]
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in base]
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) as bigint)").alias(f"n_{k}") for k in base]
     return found.select("doc_id", *counts,
                         F.sha2(_joined(F.filter("spans", lambda s: s.kind.isin(*base))), 256).alias("base_sha256"),
                         _joined(F.col("spans")).alias("spans"))

@@ -1,11 +1,13 @@
 """Personal data against the patterns as written, on texts made up for the test."""
 
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
-from dealflow.llm.personal_data import KINDS, find_personal_data, find_spans, luhn, mask_personal_data
+from dealflow.llm.personal_data import (KINDS, find_personal_data, find_spans, luhn, mask_personal_data,
+                                         personal_data_spans)
 
 
 def plain_spans(text):
@@ -56,3 +58,15 @@ def test_odd_rows_and_masking(spark):
     assert sorted((r.doc_id or 0, r.text, r.spans) for r in mask_personal_data(docs).fillna("-").collect()) == [
         (0, "", 3), (1, "-", 3), (1, "mail é [email] or [ip]", 3), (2, "clean text", 3)]
     assert find_personal_data(docs.where("false")).count() == 0
+
+
+def test_counts_and_positions_of_stored_documents(spark, tmp_out):
+    # Made-up contact data and a card number known from payment tests.
+    text = "é mail a@b.co or +1 555 123 4567, card 4111 1111 1111 1111 from 10.0.0.1"
+    spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id bigint, text string").write.parquet(f"{tmp_out}/documents.parquet")
+    rows = {r.doc_id: r for r in personal_data_spans(spark, tmp_out).collect()}
+    spans = "email:7:13,phone:17:32,card:39:58,ip:64:72"
+    assert rows[1].spans == spans and rows[1].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+    assert [rows[1][f"n_{k}"] for k in ("email", "ip", "card", "phone")] == [1, 1, 1, 1]
+    for empty in (rows[2], rows[3]):
+        assert empty.spans == "" and empty.base_sha256 == hashlib.sha256(b"").hexdigest() and empty.n_email == 0
