@@ -12,19 +12,24 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach: columns ``node`` and ``component``.
 
     ``links`` has two bigint columns, in any order and with repeats. In each round
-    every node moves to its smallest neighbour, and links between the nodes that are
-    left go on to the next round. Nodes that have a smaller neighbour disappear, so
-    few rounds suffice even for long chains. All tables stay in Spark; each round is
-    stored in the shared folder, so that a lost executor doesn't restart the rounds.
+    every node moves to the first of itself and its neighbours, and links between the nodes
+    that are left go on to the next round. The first round goes by the nodes' own order,
+    which settles groups around one node at once. The others go by a hash that changes
+    with the round: in a fixed order a chain would lose one node a round, while this
+    removes a share of all nodes each time. All tables stay in Spark; each round is stored
+    in the shared folder, so that a lost executor doesn't restart the rounds.
     """
     a, b = links.columns
     links = cut_lineage(links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
                         .where("a < b").distinct())
-    found = None
+    found, rounds = None, 0
     while not links.isEmpty():
+        def place(node: str) -> F.Column:
+            return F.struct((F.xxhash64(node, F.lit(rounds)) if rounds else F.lit(0)).alias("rank"), F.col(node).alias("node"))
+
         ends = links.union(links.select("b", "a"))
-        moves = cut_lineage(ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("other"))
-                            .select("node", F.least("node", "other").alias("target")))
+        moves = cut_lineage(ends.groupBy("a").agg(F.min(place("b")).alias("other"))
+                            .select(F.col("a").alias("node"), F.least(place("a"), "other")["node"].alias("target")))
         if found is None:
             found = moves.withColumnRenamed("target", "component")
         else:
@@ -34,6 +39,10 @@ def components(links: DataFrame) -> DataFrame:
         right = moves.select(F.col("node").alias("b"), F.col("target").alias("y"))
         links = cut_lineage(links.join(left, "a").join(right, "b").where("x <> y")
                             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        rounds += 1
     if found is None:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return found
+    if rounds == 1:
+        return found
+    smallest = found.groupBy("component").agg(F.min("node").alias("smallest"))
+    return found.join(smallest, "component").select("node", F.col("smallest").alias("component"))

@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.llm.components import components
 from dealflow.sinks.tables import cut_lineage
 
 _MARKS = re.compile(r"(?:[ \t]?>)+")
@@ -65,6 +64,24 @@ def _keys(lines: list[tuple[int, str]], level: int) -> list[tuple[int, int]]:
     return sorted((kind, key) for kind, key in keys if key is not None)
 
 
+def first_messages(links: DataFrame) -> DataFrame:
+    """The message at the start of each answer's conversation: columns ``id`` and ``first``.
+
+    ``links`` holds each answer once, with the message that it answers: ``id``, ``parent``. In
+    every round all answers whose start is still open take over what the message they have
+    reached knows, which doubles the distance covered: a conversation of a thousand
+    answers in a row takes ten rounds.
+    """
+    answers = links.select(F.col("id").alias("reached"), F.lit(True).alias("open"))
+    known = cut_lineage(links.withColumnRenamed("parent", "reached").join(answers, "reached", "left")
+                        .select("id", "reached", F.coalesce("open", F.lit(False)).alias("open")))
+    while not known.where("open").isEmpty():
+        further = known.select(F.col("id").alias("reached"), F.col("reached").alias("next"), F.col("open").alias("next_open"))
+        moved = known.where("open").join(further, "reached").select("id", F.col("next").alias("reached"), F.col("next_open").alias("open"))
+        known = cut_lineage(known.where("not open").union(moved))
+    return known.select("id", F.col("reached").alias("first"))
+
+
 def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """Conversations in reply order, each message without its quotes.
 
@@ -99,8 +116,7 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
     asked = known.select("id", F.explode("quoted").alias("key"))
     links = cut_lineage(asked.join(originals, "key").where("parent < id").groupBy("id").agg(
         F.min(F.struct(F.col("key.kind"), F.col("parent"))).alias("best")).select("id", "best.parent"))
-    first = components(links).withColumnRenamed("node", "id")
-    return (parsed.select("id", "text").join(links, "id", "left").join(first, "id", "left")
-            .select(F.coalesce("component", "id").alias("conversation_id"), F.col("id").alias(id_col),
+    return (parsed.select("id", "text").join(links.join(first_messages(links), "id"), "id", "left")
+            .select(F.coalesce("first", "id").alias("conversation_id"), F.col("id").alias(id_col),
                     F.col("parent").alias("parent_id"), "text")
             .orderBy("conversation_id", id_col))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from dealflow.llm.quotations import levels, link_quotations
+from dealflow.llm.quotations import first_messages, levels, link_quotations
 
 
 def test_levels():
@@ -28,3 +28,9 @@ def test_conversations(spark):
     text = {r.message_id: r.text for r in found}
     assert text[6] == "On this:\nI agree" and text[10] == "" and text[11] is None
     assert link_quotations(mails.where("false")).count() == 0
+
+
+def test_long_conversations(spark):
+    links = spark.range(1, 300).selectExpr("id", "case when id = 200 then 0 when id > 250 then 3 else id - 1 end as parent")
+    found = {r.id: r.first for r in first_messages(links.where("id <> 100")).collect()}
+    assert found == {k: 100 if 100 < k < 200 else 0 for k in range(1, 300) if k != 100}
