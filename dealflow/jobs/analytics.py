@@ -13,7 +13,7 @@ from dealflow.sources.extracts import Extracts
 
 
 def approx_distinct_customers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct ordering customers per order day: HyperLogLog++ for large days, exact for small ones."""
+    """Distinct ordering customers per order day: from one sketch per day."""
     orders = Extracts(spark, source_dir).orders
     return sketches.approx_distinct_by(orders, "order_date", "customer_id", name="customers_est")
 
@@ -21,7 +21,7 @@ def approx_distinct_customers_daily(spark: SparkSession, source_dir: str) -> Dat
 def deal_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of deal value per deal status."""
     ex = Extracts(spark, source_dir)
-    deals = (marts.deal_mart_clean(ex.orders, ex.payments, ex.customers)
+    deals = (marts.order_deals(marts.current_orders(ex.orders), dedup_payments(ex.payments))
              .where(F.col("deal_status").isNotNull() & F.col("deal_value").isNotNull()))
     return sketches.approx_quantiles_by(deals, "deal_status", "deal_value",
                                         {"p50": 0.5, "p90": 0.9, "p99": 0.99}, count_name="deals")

@@ -53,6 +53,11 @@ def deal_json_payload(spark: SparkSession, source_dir: str) -> DataFrame:
     return deals.select("order_id", deal_payload("title", "status", "value").alias("payload"))
 
 
+def deal_publish_dry_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The requests that publishing would send, stored for review; nothing is sent or logged."""
+    return materialize(deal_json_payload(spark, source_dir), work_dir(spark, "deal_publish_dry_run", source_dir))
+
+
 def deal_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed row per remote deal per listing run, parsed from the usable listing replies.
 

@@ -13,9 +13,14 @@ def _clean_deals(ex: Extracts) -> DataFrame:
     return marts.deal_mart_clean(ex.orders, ex.payments, ex.customers)
 
 
+def _order_deals(ex: Extracts) -> DataFrame:
+    """The clean deals without customer names; customers are one row per id, so no deal is lost or repeated."""
+    return marts.order_deals(marts.current_orders(ex.orders), dedup_payments(ex.payments))
+
+
 def deal_value_by_status_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily count and total value of clean deals by CRM deal status."""
-    return reports.deal_value_by_status_day(_clean_deals(Extracts(spark, source_dir)))
+    return reports.deal_value_by_status_day(_order_deals(Extracts(spark, source_dir)))
 
 
 def payment_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,14 +29,8 @@ def payment_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_deal_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deal counts and values per customer over the clean deals.
-
-    Current customers are one row per id, so the clean deal mart's customer join
-    neither adds nor drops deals; the summary is taken from order deals directly.
-    """
-    ex = Extracts(spark, source_dir)
-    return reports.customer_deal_summary(marts.order_deals(marts.current_orders(ex.orders),
-                                                           dedup_payments(ex.payments)))
+    """Deal counts and values per customer over the clean deals."""
+    return reports.customer_deal_summary(_order_deals(Extracts(spark, source_dir)))
 
 
 def top_customers_by_value(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ def refund_summary_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_order_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's orders numbered in time, with running deal value and days since the previous order."""
-    return reports.customer_order_sequence(_clean_deals(Extracts(spark, source_dir)))
+    return reports.customer_order_sequence(_order_deals(Extracts(spark, source_dir)))
 
 
 def payments_per_order_histogram(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,24 +22,38 @@ def write_sorted(df: DataFrame, order_by: Sequence[Column], path: str, fmt: str
     return path
 
 
+def _with_split(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows with their file split, and per split the rows of the same file before it."""
+    tagged = files.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"))
+    splits = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return tagged, splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+
+
+def _place(offset: Column) -> Column:
+    return (offset + F.col("_seq") - F.col("_first") + 1).cast("bigint")
+
+
 def number_rows(files: DataFrame, position: str = "position") -> DataFrame:
     """Add 1-based positions to rows read from files, in file-name and in-file order.
 
     ``files`` must come straight from a file scan (``spark.read``), so that the
-    ``_metadata`` columns and the scan order are available.
+    ``_metadata`` columns and the scan order are available. Only one row per file passes
+    through a single task. Longer names come later, as part files' numbers outgrow five digits.
     """
-    tagged = files.select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"))
-    splits = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first"))
-    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("_file", "_block", "_first",
-                            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), ["_file", "_block"])
-    return (numbered.withColumn(position, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint"))
+    tagged, splits = _with_split(files)
+    earlier = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    before = (splits.groupBy("_file").agg(F.sum("_rows").alias("_total"))
+              .select("_file", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before")))
+    offsets = splits.join(before, "_file").select("_file", "_block", "_first", (F.col("_offset") + F.col("_before")).alias("_offset"))
+    return (tagged.join(offsets, ["_file", "_block"]).withColumn(position, _place(F.col("_offset")))
             .drop("_file", "_block", "_seq", "_first", "_offset"))
 
 
-def read_numbered(spark: SparkSession, path: str, fmt: str = "parquet", position: str = "position") -> DataFrame:
-    """Read files written by :func:`write_sorted` with their global positions."""
-    return number_rows(spark.read.format(fmt).load(path), position)
+def number_lines(files: DataFrame, position: str = "line_no") -> DataFrame:
+    """Add each row's 1-based position in its own file, however many tasks read the file."""
+    tagged, splits = _with_split(files)
+    return (tagged.join(splits.drop("_rows"), ["_file", "_block"]).withColumn(position, _place(F.col("_offset")))
+            .drop("_file", "_block", "_seq", "_first", "_offset"))

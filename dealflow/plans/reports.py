@@ -85,9 +85,9 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
     with_cohort = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     offset = (F.year("month") - F.year("cohort_month")) * 12 + (F.month("month") - F.month("cohort_month"))
     counts = (with_cohort.groupBy("cohort_month", offset.cast("int").alias("month_offset"))
-              .agg(F.count_distinct("customer_id").alias("active_customers")))
+              .agg(_count().alias("active_customers")))
     sizes = (with_cohort.where(F.col("month") == F.col("cohort_month"))
-             .groupBy("cohort_month").agg(F.count_distinct("customer_id").alias("cohort_size")))
+             .groupBy("cohort_month").agg(_count().alias("cohort_size")))
     return counts.join(sizes, "cohort_month", "inner").select(
         "cohort_month", "month_offset", "active_customers", "cohort_size")
 

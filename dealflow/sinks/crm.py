@@ -34,7 +34,7 @@ from dealflow.operators.sends import PAYLOAD_SCHEMA, done_orders
 from dealflow.operators.versions import latest_by_key
 from dealflow.sinks.tables import FileListing
 
-REQUEST_LOG_SCHEMA = ("_key long, _seq long, title string, status string, value int, payload string, "
+REQUEST_LOG_SCHEMA = ("_key string, _target string, _seq long, title string, status string, value int, payload string, "
                       "attempt int, final boolean, http_code int, response string")
 
 
@@ -87,6 +87,10 @@ class HttpTransport:
     def create_deal(self, session: dict, payload: str, token: str) -> tuple[int | None, str | None]:
         return self._request(session, "POST", "/deals", token, payload.encode("utf-8"))
 
+    def update_deal(self, session: dict, remote_id: int, payload: str, token: str) -> tuple[int | None, str | None]:
+        """Replace the fields of a deal: ``PUT {base_url}/deals/{remote_id}``."""
+        return self._request(session, "PUT", f"/deals/{remote_id}", token, payload.encode("utf-8"))
+
     def list_deals(self, session: dict, start: int, limit: int, token: str) -> tuple[int | None, str | None]:
         """One page of the deal listing: ``GET {base_url}/deals?start=..&limit=..``."""
         return self._request(session, "GET", f"/deals?start={start}&limit={limit}", token)
@@ -106,37 +110,41 @@ class HttpTransport:
 
 
 def _send_batches(batches: Iterator[pd.DataFrame], transport: Transport, tokens: TokenProvider,
-                  auto_refresh: bool, may_resend: bool) -> Iterator[pd.DataFrame]:
+                  auto_refresh: bool, may_resend: bool, update: bool) -> Iterator[pd.DataFrame]:
     if not may_resend and TaskContext.get().attemptNumber() > 0:
         raise RuntimeError("an earlier attempt of this task may have sent some of its deals")
     session = transport.open()
     token = tokens.token(False)
-    carried = ["_key", "_seq", "title", "status", "value", "payload"]
+    carried = ["_key", "_target", "_seq", "title", "status", "value", "payload"]
     for pdf in batches:
         out = []
-        for key, seq, title, status, value, payload in zip(*(pdf[c] for c in carried)):
-            base = (key, seq, title, status, value, payload)
-            code, body = _safe_send(transport, session, payload, token)
+        for base in zip(*(pdf[c] for c in carried)):
+            target, payload = int(base[1]) if update else None, base[-1]
+            code, body = _safe_send(transport, session, payload, token, target)
             attempt = 1
             if code == 401 and auto_refresh:
                 out.append(base + (attempt, False, code, body))
                 attempt = 2
                 try:
                     token = tokens.token(True)
-                    code, body = _safe_send(transport, session, payload, token)
+                    code, body = _safe_send(transport, session, payload, token, target)
                 except Exception as err:  # a failed refresh fails this row, not the task
                     code, body = None, f"token refresh failed: {type(err).__name__}"
             out.append(base + (attempt, True, code, body))
         frame = pd.DataFrame(out, columns=carried + ["attempt", "final", "http_code", "response"])
-        for col, dtype in (("_key", "Int64"), ("value", "Int32"), ("http_code", "Int32")):
+        for col, dtype in (("value", "Int32"), ("http_code", "Int32")):
             frame[col] = frame[col].astype(dtype)
         yield frame
 
 
-def _safe_send(transport: Transport, session: Any, payload: str, token: str) -> tuple[int | None, str | None]:
-    """A failing request becomes a failed row, never a failed task."""
+def _safe_send(transport: Transport, session: Any, payload: str, token: str,
+               target: int | None) -> tuple[int | None, str | None]:
+    """Create a deal, or update the deal ``target``; a failing request becomes a failed row, never a failed task."""
     try:
-        code, body = transport.create_deal(session, payload, token)
+        if target is None:
+            code, body = transport.create_deal(session, payload, token)
+        else:
+            code, body = transport.update_deal(session, target, payload, token)
         return (int(code) if code is not None else None), body
     except Exception as err:  # a transport error is this row's outcome
         return None, f"no reply: {type(err).__name__}"
@@ -161,27 +169,31 @@ def ship_by_value(*objects: Any) -> None:
 
 def publish(deals: DataFrame, transport: Transport, tokens: TokenProvider, out_path: str,
             key: str = "order_id", parallelism: int | None = None, auto_refresh: bool = True,
-            run_date: str | None = None, may_resend: bool = True) -> DataFrame:
+            run_date: str | None = None, may_resend: bool = True, target: str | None = None) -> DataFrame:
     """Send one create request per deal row and store the request log once.
 
     ``deals`` has ``key, title, status, value``. Returns the stored request log read
     back: one row per request (a 401 followed by a resend gives two), with
     ``final`` marking the request that decides the deal's outcome. Without
     ``may_resend``, a task that Spark retries fails instead of sending its rows again.
+    With ``target``, a column of remote deal ids, the requests update those deals instead.
     """
     spark = deals.sparkSession
-    rows = deals.select(F.col(key).cast("long").alias("_key"), F.monotonically_increasing_id().alias("_seq"),
+    # Ids travel as text: beside a NULL, pandas would turn whole numbers into floats.
+    rows = deals.select(F.col(key).cast("string").alias("_key"),
+                        (F.col(target) if target else F.lit(None)).cast("string").alias("_target"), F.monotonically_increasing_id().alias("_seq"),
                         "title", "status", F.col("value").cast("int").alias("value"),
                         deal_payload("title", "status", "value").alias("payload"))
     if parallelism:
         rows = rows.repartition(parallelism)
     ship_by_value(transport, tokens)
-    sent = rows.mapInPandas(lambda it: _send_batches(it, transport, tokens, auto_refresh, may_resend), REQUEST_LOG_SCHEMA)
+    sent = rows.mapInPandas(lambda it: _send_batches(it, transport, tokens, auto_refresh, may_resend, target is not None), REQUEST_LOG_SCHEMA)
     stamped = sent.select(
         F.xxhash64(F.lit(out_path), "_seq", "attempt").alias("send_id"),
         F.lit(run_date).cast("date").alias("run_date") if run_date else F.current_date().alias("run_date"),
-        F.col("_key").alias(key), "attempt", F.current_timestamp().alias("sent_at"), "payload", "http_code",
-        "response", "final", "title", "status", "value")
+        F.col("_key").cast("long").alias(key), "attempt", F.current_timestamp().alias("sent_at"), "payload", "http_code",
+        "response", "final", "title", "status", "value",
+        *([F.col("_target").cast("long").alias(target)] if target else []))
     stamped.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 

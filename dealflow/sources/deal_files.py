@@ -9,10 +9,23 @@ the 32-bit range. Parsing is built-in regular expressions, vectorised in the JVM
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.csv_record import clean_line, parse_deal_line
+from dealflow.operators.ordering import number_lines
+
+
+def read_deal_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of one CSV file, or of all files below a folder, in the layout of received lines.
+
+    ``file_name`` is the file's full path and ``received_at`` its modification time. Lines end
+    at a line feed alone. A ``line_id`` names a line within one read of the files.
+    """
+    files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    rows = files.select(F.monotonically_increasing_id().alias("line_id"), F.col("_metadata.file_path").alias("file_name"),
+                        F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("received_at"), "_metadata")
+    return number_lines(rows).select("line_id", "file_name", F.col("line_no").cast("int").alias("line_no"), "line", "received_at")
 
 
 def classify_deal_lines(lines: DataFrame) -> DataFrame:
