@@ -14,9 +14,9 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has two bigint columns, in any order and with repeats. In each round
     every node moves to the first of itself and its neighbours, and links between the nodes
     that are left go on to the next round. The first round goes by the nodes' own order,
-    which settles groups around one node at once. The others go by a hash that changes
-    with the round: in a fixed order a chain would lose one node a round, while this
-    removes a share of all nodes each time. All tables stay in Spark; each round is stored
+    which settles groups around their smallest node at once. The others go by a hash of the
+    node: a chain of growing ids would lose one node a round in its own order, but loses a
+    share of all nodes each time in this one. All tables stay in Spark; each round is stored
     in the shared folder, so that a lost executor doesn't restart the rounds.
     """
     a, b = links.columns
@@ -25,7 +25,7 @@ def components(links: DataFrame) -> DataFrame:
     found, rounds = None, 0
     while not links.isEmpty():
         def place(node: str) -> F.Column:
-            return F.struct((F.xxhash64(node, F.lit(rounds)) if rounds else F.lit(0)).alias("rank"), F.col(node).alias("node"))
+            return F.struct((F.xxhash64(node) if rounds else F.lit(0)).alias("rank"), F.col(node).alias("node"))
 
         ends = links.union(links.select("b", "a"))
         moves = cut_lineage(ends.groupBy("a").agg(F.min(place("b")).alias("other"))
