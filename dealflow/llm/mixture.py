@@ -30,7 +30,7 @@ _GROUPS = 1024
 
 def word_count(text) -> F.Column:
     """Words of a text, cut at spaces, tabs and line breaks; 0 for null."""
-    inner = F.expr(r"trim(both ' \t\n\u000b\f\r' from {})".format(f"`{text}`"))
+    inner = F.expr(r"trim(both ' \t\n\u000b\u000c\r' from {})".format(f"`{text}`"))
     return F.when(F.length(inner) > 0, F.size(F.split(inner, "[\\x20\\x09-\\x0D]+"))).otherwise(0).cast("long")
 
 

@@ -26,6 +26,14 @@ def test_word_count(spark):
     assert all(r.n == r.m for r in found)
 
 
+def test_word_count_at_the_edges_of_a_text(spark):
+    rows = [("f", 1), ("my grade is f", 4), ("f is my grade", 4), ("off", 1)]
+    for cut in " \t\n\x0b\x0c\r":
+        rows += [(cut, 0), (f"last page{cut}", 2), (f"{cut}last page", 2), (f"{cut}f{cut}f{cut}", 2)]
+    found = spark.createDataFrame(rows, "text string, n long").select("text", "n", word_count("text").alias("m")).collect()
+    assert [r.text for r in found if r.n != r.m] == []
+
+
 def test_shards_fit_and_are_not_split_needlessly(docs):
     found = assign_shards(docs, 4000, ["doc_id"], "text").collect()
     assert len(found) == docs.count()
