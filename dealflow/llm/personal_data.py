@@ -25,6 +25,12 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters of an account by country, from the IBAN registry.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT ST",
+    26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC", 32: "LC"}.items() for country in countries.split()}
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?0?[0-9]{2,4}\)?[ -][0-9]{3,4}[ -][0-9]{3,4}(?![0-9.-])")
 
@@ -53,6 +59,26 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Accounts without the capitals and digits that follow them, such as a currency or another account.
+
+    An account ends where a word does, at the length of its country; for other countries, at
+    the last place that gives right check digits.
+    """
+    m = _IBAN.search(text)
+    while m:
+        ends = [m.end(), *(m.start() + i for i in range(len(m[0]) - 1, 0, -1) if m[0][i] == " ")]
+        length = _IBAN_LENGTHS.get(m[0][:2])
+        for end in ends:
+            account = text[m.start():end].replace(" ", "")
+            if (len(account) == length if length else len(account) >= 12) and mod97(account):
+                yield m.start(), end
+                break
+        else:
+            end = m.start() + 4
+        m = _IBAN.search(text, end)
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """From each @ outwards, so that long runs of letters cost nothing."""
     free = 0
@@ -83,12 +109,11 @@ def find_spans(text: str | None) -> list[tuple[int, int, int]]:
         if 9 <= sum("0" <= c <= "9" for c in m[0]) <= 15:
             found.append((m.start(), 3, m.end()))
     taken = sorted(found)
-    for kind, pattern in (("iban", _IBAN), ("national_id", _NATIONAL_ID), ("local_phone", _LOCAL_PHONE)):
-        for m in pattern.finditer(text):
-            if kind == "iban" and not mod97(m[0].replace(" ", "")):
-                continue
-            if _score(kind, text, m.start(), m.end()) >= MIN_SCORE and not _overlaps(taken, m.start(), m.end()):
-                found.append((m.start(), KINDS.index(kind), m.end()))
+    for kind, spans in (("iban", _accounts(text)), ("national_id", map(re.Match.span, _NATIONAL_ID.finditer(text))),
+                        ("local_phone", map(re.Match.span, _LOCAL_PHONE.finditer(text)))):
+        for start, end in spans:
+            if _score(kind, text, start, end) >= MIN_SCORE and not _overlaps(taken, start, end):
+                found.append((start, KINDS.index(kind), end))
     return sorted(found)
 
 

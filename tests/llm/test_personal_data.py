@@ -45,6 +45,19 @@ def test_validators_and_context():
     assert kinds("030 1234 5678 of them") == []
 
 
+def test_accounts_before_other_capitals_and_digits():
+    # Accounts that are printed as examples in many manuals; the texts are made up for the test.
+    accounts = lambda text: [text[a:b] for a, k, b in find_spans(text) if KINDS[k] == "iban"]
+    spain, austria, belgium = "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68539007547034"
+    assert accounts(f"IBAN {spain} BIC CAIXESBB") == [spain]
+    assert accounts(f"{austria} EUR 50") == [austria]
+    assert accounts(f"{belgium} BIC") == [belgium]
+    assert accounts(f"{austria} {belgium} {spain} PAYMENT") == [austria, belgium, spain]
+    assert accounts(f"DE12 3456 7890 {belgium}") == [belgium]
+    assert accounts("NO93 8601 1117 947 NOK") == ["NO93 8601 1117 947"]
+    assert accounts(f"{austria}0 EUR") == []
+
+
 def test_long_runs_take_linear_time():
     for text in ("a" * 2_000_000, "1" * 500_000 + "x", "1." * 500_000, "@" * 1_000_000, "+" * 1_000_000):
         assert [s for s in find_spans(text) if s[1] == 0] == []
