@@ -2,8 +2,9 @@
 
 A reply repeats the message it answers behind ``>`` marks, one more for each level. Every
 quoted passage is normalised (case and white space) and hashed, and the hash is looked
-up among the hashes of all messages: of the message with its own quotes, of its own text
-alone, and of its paragraphs, since replies often quote a part. The closest of these
+up among the hashes of all messages: of the message with its own quotes, with its quotes
+down to some level, since replies often leave out the oldest, of its own text alone, and of
+its paragraphs, since replies often quote a part. The closest of these
 matches names the answered message, and links from reply to answered message form the
 conversations.
 """
@@ -21,8 +22,11 @@ from pyspark.sql import functions as F
 from dealflow.sinks.tables import cut_lineage
 
 _MARKS = re.compile(r"(?:[ \t]?>)+")
-#: How a message was matched, the closest first.
-WHOLE, OWN_TEXT, PARAGRAPH = 0, 1, 2
+#: What of a message a hash stands for: all of it, its levels down to one of them, a paragraph of its own text.
+WHOLE, UPPER, PARAGRAPH = 0, 1, 2
+_BITS = (1 << 64) - 1
+#: Weighs each quote level in the hash of several; odd, so that no level is lost.
+_STEP = 0x9E3779B97F4A7C15
 
 
 def levels(text: str) -> list[tuple[int, str]]:
@@ -34,34 +38,63 @@ def levels(text: str) -> list[tuple[int, str]]:
     return out
 
 
-def _hash(parts: list[tuple[int, str]]) -> int | None:
-    """A hash of lines and their levels, whatever their case and line breaks; None without words."""
-    runs: list[list] = []
-    for level, line in parts:
+def _hash(words: list[str]) -> int:
+    """A hash of words; 0 without words."""
+    if not words:
+        return 0
+    return int.from_bytes(hashlib.blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=8).digest(), "little")
+
+
+def _hashes(lines: list[tuple[int, str]]) -> tuple[list[int], set[tuple[int, int]]]:
+    """The hash of all words of each quote level, and the level and hash of each paragraph; whatever case and line breaks."""
+    texts: dict[int, list[str]] = {}
+    paragraphs: set[tuple[int, int]] = set()
+    at, paragraph = 0, []
+    for level, line in [*lines, (0, "")]:
         words = line.lower().split()
-        if words:
-            if not runs or runs[-1][0] != level:
-                runs.append([level])
-            runs[-1] += words
-    if not runs:
-        return None
-    text = "\n".join(f"{level} {' '.join(words)}" for level, *words in runs)
-    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-
-
-def _keys(lines: list[tuple[int, str]], level: int) -> list[tuple[int, int]]:
-    """What identifies the message that stands at ``level``: pairs of a kind and a hash."""
-    below = [(n - level, line) for n, line in lines if n >= level]
-    own = [(n, line) for n, line in below if n == 0]
-    keys = {(WHOLE, _hash(below)), (OWN_TEXT, _hash(own))}
-    paragraph: list[tuple[int, str]] = []
-    for n, line in [*((m - level, x) for m, x in lines), (1, "")]:
-        if n == 0 and line:
-            paragraph.append((0, line))
-        elif paragraph:
-            keys.add((PARAGRAPH, _hash(paragraph)))
+        if paragraph and (level != at or not words):
+            paragraphs.add((at, _hash(paragraph)))
             paragraph = []
-    return sorted((kind, key) for kind, key in keys if key is not None)
+        if words:
+            at = level
+            paragraph += words
+            texts.setdefault(level, []).extend(words)
+    return [_hash(texts.get(level, [])) for level in range(max(texts, default=-1) + 1)], paragraphs
+
+
+def _own_keys(texts: list[int], paragraphs: set[tuple[int, int]]) -> set[tuple[int, int]]:
+    """What identifies a message: pairs of a kind and a hash."""
+    keys, upper, weight = {(PARAGRAPH, key) for level, key in paragraphs if level == 0}, 0, 1
+    for text in texts:
+        upper = (upper + weight * text) & _BITS
+        weight = weight * _STEP & _BITS
+        keys.add((UPPER, upper))
+    return {(kind, key) for kind, key in keys | {(WHOLE, upper)} if key}
+
+
+def _quoted_keys(texts: list[int], paragraphs: set[tuple[int, int]]) -> dict[tuple[int, int], tuple[int, int]]:
+    """The keys that the quoted messages may have, each with its quote level and the closeness of such a match.
+
+    Closest is all that is quoted from a level on, then the text of that level with the next,
+    then the text alone, then a paragraph.
+    """
+    ranks: dict[tuple[int, int], tuple[int, int]] = {}
+    rest = below = 0
+    for level in range(len(texts) - 1, 0, -1):
+        text = texts[level]
+        rest = (text + _STEP * rest) & _BITS
+        # The last to be set is the nearest level and the closest match.
+        if text:
+            ranks[UPPER, text] = (level, 3)
+            ranks[UPPER, (text + _STEP * below) & _BITS] = (level, 2)
+        ranks[UPPER, rest] = (level, 1)
+        ranks[WHOLE, rest] = (level, 0)
+        below = text
+    ranks = {key: rank for key, rank in ranks.items() if rank[0] == 1}
+    for level, key in paragraphs:
+        if level == 1:
+            ranks[PARAGRAPH, key] = (level, 4)
+    return ranks
 
 
 def first_messages(links: DataFrame) -> DataFrame:
@@ -95,7 +128,9 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
     of its own, as does a null id. Rows with equal ids share their place. Other columns
     are ignored.
     """
-    key = pa.struct([("kind", pa.int32()), ("hash", pa.int64())])
+    key = [("kind", pa.int32()), ("hash", pa.int64())]
+    ranked = [("level", pa.int32()), ("closeness", pa.int32()), *key]
+    signed = lambda value: value - (value >> 63 << 64)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,19 +138,23 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
             for text in batch.column(1).to_pylist():
                 lines = levels(text or "")
                 own.append(None if text is None else "\n".join(line for level, line in lines if level == 0).strip())
-                keys.append([{"kind": k, "hash": h} for k, h in _keys(lines, 0)])
-                quoted.append([{"kind": k, "hash": h} for k, h in _keys(lines, 1)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.string()), pa.array(keys, pa.list_(key)),
-                                              pa.array(quoted, pa.list_(key))], names=["id", "text", "keys", "quoted"])
+                found = _hashes(lines)
+                keys.append([{"kind": k, "hash": signed(h)} for k, h in _own_keys(*found)])
+                quoted.append([{"level": level, "closeness": c, "kind": k, "hash": signed(h)}
+                               for (k, h), (level, c) in _quoted_keys(*found).items()])
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array(own, pa.string()), pa.array(keys, pa.list_(pa.struct(key))),
+                pa.array(quoted, pa.list_(pa.struct(ranked)))], names=["id", "text", "keys", "quoted"])
 
     parsed = cut_lineage(messages.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        parse, "id bigint, text string, keys array<struct<kind: int, hash: bigint>>, quoted array<struct<kind: int, hash: bigint>>"))
+        parse, "id bigint, text string, keys array<struct<kind: int, hash: bigint>>, "
+               "quoted array<struct<level: int, closeness: int, kind: int, hash: bigint>>"))
     known = parsed.where("id is not null")
     # One row for each hash, however many messages have it.
-    originals = known.select("id", F.explode("keys").alias("key")).groupBy("key").agg(F.min("id").alias("parent"))
-    asked = known.select("id", F.explode("quoted").alias("key"))
-    links = cut_lineage(asked.join(originals, "key").where("parent < id").groupBy("id").agg(
-        F.min(F.struct(F.col("key.kind"), F.col("parent"))).alias("best")).select("id", "best.parent"))
+    originals = known.select("id", F.inline("keys")).groupBy("kind", "hash").agg(F.min("id").alias("parent"))
+    asked = known.select("id", F.inline("quoted"))
+    links = cut_lineage(asked.join(originals, ["kind", "hash"]).where("parent < id").groupBy("id").agg(
+        F.min(F.struct("level", "closeness", "parent")).alias("best")).select("id", "best.parent"))
     return (parsed.select("id", "text").join(links.join(first_messages(links), "id"), "id", "left")
             .select(F.coalesce("first", "id").alias("conversation_id"), F.col("id").alias(id_col),
                     F.col("parent").alias("parent_id"), "text")

@@ -30,6 +30,21 @@ def test_conversations(spark):
     assert link_quotations(mails.where("false")).count() == 0
 
 
+def parents(spark, rows):
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    return {r.message_id: r.parent_id for r in found if r.parent_id is not None}
+
+
+def test_equal_answers_are_told_apart_by_what_they_quote(spark):
+    assert parents(spark, [
+        (1, "Rain today"), (2, "Thanks!\n> Rain today"),
+        (3, "Snow"), (4, "Sun\n> Snow"), (5, "Thanks!\n> Sun\n>> Snow"),
+        (6, "Welcome\n> Thanks!\n>> Sun"),                  # the oldest quote is left out
+        (7, "Sure\n> Thanks!\n>> Sun\n>>> Snow, they said"),  # the oldest quote is edited
+        (8, "Why?\n> Thanks!"),
+    ]) == {2: 1, 4: 3, 5: 4, 6: 5, 7: 5, 8: 2}
+
+
 def test_long_conversations(spark):
     links = spark.range(1, 300).selectExpr("id", "case when id = 200 then 0 when id > 250 then 3 else id - 1 end as parent")
     found = {r.id: r.first for r in first_messages(links.where("id <> 100")).collect()}
