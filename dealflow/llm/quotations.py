@@ -4,9 +4,9 @@ A reply repeats the message it answers behind ``>`` marks, one more for each lev
 quoted passage is normalised (case and white space) and hashed, and the hash is looked
 up among the hashes of all messages: of the message with its own quotes, with its quotes
 down to some level, since replies often leave out the oldest, of its own text alone, and of
-its paragraphs, since replies often quote a part. The closest of these
-matches names the answered message, and links from reply to answered message form the
-conversations.
+its paragraphs, since replies often quote a part. The nearest quote level that matches
+names the answered message, or an earlier one if that is missing; within a level the closest
+match counts. Links from reply to answered message form the conversations.
 """
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ def _own_keys(texts: list[int], paragraphs: set[tuple[int, int]]) -> set[tuple[i
 
 
 def _quoted_keys(texts: list[int], paragraphs: set[tuple[int, int]]) -> dict[tuple[int, int], tuple[int, int]]:
-    """The keys that the quoted messages may have, each with its quote level and the closeness of such a match.
+    """The keys that the quoted messages may have, each with the nearest quote level and the closeness of such a match.
 
     Closest is all that is quoted from a level on, then the text of that level with the next,
     then the text alone, then a paragraph.
@@ -90,9 +90,8 @@ def _quoted_keys(texts: list[int], paragraphs: set[tuple[int, int]]) -> dict[tup
         ranks[UPPER, rest] = (level, 1)
         ranks[WHOLE, rest] = (level, 0)
         below = text
-    ranks = {key: rank for key, rank in ranks.items() if rank[0] == 1}
-    for level, key in paragraphs:
-        if level == 1:
+    for level, key in sorted(paragraphs, reverse=True):
+        if level:
             ranks[PARAGRAPH, key] = (level, 4)
     return ranks
 
@@ -119,7 +118,8 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
     """Conversations in reply order, each message without its quotes.
 
     Ids grow with the time of a message; a message can only answer an earlier one. Of
-    several messages that match a quotation equally closely, the earliest counts.
+    several messages that match a quotation equally closely, the earliest counts. If the
+    answered message is missing, the nearest one that is quoted with it takes its place.
 
     Returns a row per row of ``messages``: ``conversation_id`` (the id of its first message),
     the id, ``parent_id`` (null for first messages and those whose quotes match nothing) and

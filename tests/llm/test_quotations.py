@@ -45,6 +45,15 @@ def test_equal_answers_are_told_apart_by_what_they_quote(spark):
     ]) == {2: 1, 4: 3, 5: 4, 6: 5, 7: 5, 8: 2}
 
 
+def test_deeper_quotes_link_when_the_answered_message_is_missing(spark):
+    assert parents(spark, [
+        (1, "Shall we meet?"), (2, "At noon\n> Shall we meet?"),
+        (3, "Fine\n> never stored\n>> At noon\n>>> Shall we meet?"),  # the nearest that is there
+        (4, "Where?\n>> Shall we meet?"),
+        (5, "Here\n> lost\n>> lost too\n>>> Shall we meet?"),
+    ]) == {2: 1, 3: 2, 4: 1, 5: 1}
+
+
 def test_long_conversations(spark):
     links = spark.range(1, 300).selectExpr("id", "case when id = 200 then 0 when id > 250 then 3 else id - 1 end as parent")
     found = {r.id: r.first for r in first_messages(links.where("id <> 100")).collect()}
