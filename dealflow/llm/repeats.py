@@ -1,19 +1,14 @@
 """Remove passages that an earlier document already has.
 
-The suffixes of all documents (one from each word) form a tree whose nodes at depth
-``min_words`` are the passages of that many words; a node reached from several
-documents is a repeat, and deeper nodes are covered by its neighbours. Such a tree is
-far larger than the texts, so only the parts that can hold repeats are built, in
-groups that fit a task's memory:
-
-1. Of the suffixes that start near each other, the one with the smallest hash of its
-   first ``prefix_words`` words stands for all of them, so equal passages choose
-   equal prefixes. A prefix that a single document has leads to no repeat, and its
-   part of the tree is never built. This leaves a fraction of all suffixes.
-2. The prefixes that are left are extended to ``min_words`` words. Their subtrees are
-   spread over groups by the hash of that longer prefix, one group for each shuffle
-   partition. In a group, the suffixes of each node find the smallest document.
-3. Each document loses the words under its nodes that have a smaller document.
+Windows of ``min_words`` words are compared by hash; a longer passage is covered by its
+overlapping windows. No suffix tree is built.
+
+1. In each window, the run of ``prefix_words`` words with the smallest hash stands for
+   the window, so equal passages choose equal runs. A run that a single document has
+   leads to no repeat. This leaves a fraction of all windows.
+2. The windows that are left are grouped by their hash, spread over the shuffle
+   partitions, and each group finds its smallest document.
+3. Each document loses the words of its windows that a smaller document has.
 
 A passage that very many documents share doesn't fill a group: each batch of documents
 settles its own copies and sends one record for all of them.
