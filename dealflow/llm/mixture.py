@@ -1,10 +1,8 @@
-"""Mix sources of documents to target shares, by entropy balancing.
+"""Mix sources of documents to target shares, by one rate for each source.
 
-Of all ways to weight the documents so that every source gives its target number of
-words, entropy balancing takes the one closest to equal weights. Its dual is convex and
-has one variable for each source: a document's rate is the exponential of its source's
-variable, found by Newton steps. The rates are then rounded to whole copies, so that the
-words taken from a source come near its target, whatever the sizes of its documents.
+All documents of a source have the same rate, its target over its words, whatever their
+sizes. The rates are then rounded to whole copies, so that the words taken from a source
+come near its target.
 
 Everything runs on sums: per source, and per source and document size. Documents are
 only looked at again to hand out the copies of their size.
