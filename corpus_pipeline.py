@@ -23,9 +23,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id; those without an id stay."""
-    later = near_copies(docs, n=5, percent=80).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies, keep the document with the smallest id; those without an id stay.
+
+    Rows are told apart even if they share an id. Of rows with equal id and text, one stays.
+    """
+    rows = cut_lineage(docs.where("doc_id is not null").withColumn("_row", F.monotonically_increasing_id()))
+    places = rows.select("_row", "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_copies(rows, n=5, percent=80, id_col="_row").join(places, "_row")
+    # Texts without words are in no group; only equal rows stand for each other.
+    group = [F.expr("if(n_shingles > 0, component_id, null)"), *(F.expr(f"if(n_shingles > 0, null, {c})") for c in ("doc_id", "text_hash"))]
+    first = groups.groupBy(*(c.alias(f"group_{i}") for i, c in enumerate(group))).agg(
+        F.min(F.struct("doc_id", "text_hash", "_row")).alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def mask_persons(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
