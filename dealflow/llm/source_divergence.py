@@ -1,8 +1,8 @@
 """How far the vocabularies of a language's sources lie apart, and which terms set a source apart.
 
-Each language keeps the terms that enough of its documents use, as dense ids. A source is then
-a sorted array of (term id, count), cut into blocks of ids so that no array grows with the
-vocabulary. Every two sources of a language are one task: their arrays are brought together and
+Each language keeps the terms that enough of its documents use. Until the end they are only 64-bit ids,
+hashes of the language and the term. A source is a sorted array of (term id, count), cut into
+blocks of ids so that no array grows with the vocabulary. Every two sources of a language are one task: their arrays are brought together and
 merged, with galloping through the longer one. Terms that only one of them uses, or neither, count
 with the smoothed probability of an unseen term, so that all kept terms enter each distance.
 
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from dealflow.llm.words import Texts, mix, slices
 from dealflow.sinks.tables import cut_lineage
 
-#: Ids in a block, and so the most that an array can hold.
+#: Ids in a block on average, and so about the most that an array can hold.
 BLOCK_TERMS = 1 << 15
 #: Texts are counted in slices of about so many bytes before their terms are shuffled.
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 4 << 20
 #: Ids of the shorter array that are looked up with one gallop.
 _RUN = 256
 
@@ -36,35 +36,46 @@ _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 
 
-def _term_counts(part: Texts, groups: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
-    """Per group and term of a slice: the group, the term, its occurrences, and the texts that hold it."""
+def _terms(part: Texts, groups: np.ndarray, langs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different terms of each group in a slice: group, term id, occurrences, texts that hold it, and where it begins and ends."""
     starts, ends = part.runs(_IN_TERM[part.data])
     owner = part.owners(starts)
-    key = part.hashes(starts, ends, fold_case=True) + mix(groups.astype(np.uint64) + np.uint64(1))[owner]
+    term = mix(part.hashes(starts, ends, fold_case=True) ^ langs.view(np.uint64)[owner])
+    key = term + mix(groups.view(np.uint64))[owner]
     order = np.argsort(key, kind="stable")
-    key, owner = key[order], owner[order]
+    key, text = key[order], owner[order]
     new = np.ones(len(key), bool)
     new[1:] = key[1:] != key[:-1]
     first = np.flatnonzero(new)
     new_text = new.copy()
-    new_text[1:] |= owner[1:] != owner[:-1]
-    starts, lengths = starts[order[first]], (ends - starts)[order[first]]
-    offsets = np.append(0, np.cumsum(lengths))
-    letters = _FOLD[part.data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]]
-    terms = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(letters))
+    new_text[1:] |= text[1:] != text[:-1]
     texts = np.add.reduceat(new_text, first, dtype=np.int64) if len(first) else first
-    return groups[owner[first]], terms.cast(pa.string()), np.diff(np.append(first, len(key))), texts
+    at = order[first]
+    return groups[owner[at]], term[at].view(np.int64), np.diff(np.append(first, len(key))), texts, starts[at], ends[at]
+
+
+def _numbers(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    return batch.column(column).to_numpy()
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs: dict[tuple[str, str], int] = {}
-        groups = np.array([pairs.setdefault(x, len(pairs)) for x in zip(*(batch.column(c).to_pylist() for c in ("lang", "source")))])
-        names = [pa.array(x, pa.string()) for x in zip(*pairs)]
+        groups, langs = _numbers(batch, "group"), _numbers(batch, "lang_id")
+        for part in slices(batch.column("text"), _SLICE_BYTES):
+            own = slice(part.first, part.first + len(part))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _terms(part, groups[own], langs[own])[:4])], names=["group", "term", "n", "docs"])
+
+
+def _spell_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        langs = _numbers(batch, "lang_id")
         for part in slices(batch.column("text"), _SLICE_BYTES):
-            own, terms, n, texts = _term_counts(part, groups[part.first:part.first + len(part)])
-            yield pa.RecordBatch.from_arrays([names[0].take(pa.array(own)), names[1].take(pa.array(own)), terms, pa.array(n), pa.array(texts)],
-                                             names=["lang", "source", "term", "n", "docs"])
+            own = langs[part.first:part.first + len(part)]
+            _, term, _, _, starts, ends = _terms(part, np.zeros_like(own), own)
+            offsets = np.append(0, np.cumsum(ends - starts))
+            letters = _FOLD[part.data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)]]
+            spelled = pa.LargeStringArray.from_buffers(len(term), pa.py_buffer(offsets), pa.py_buffer(letters))
+            yield pa.RecordBatch.from_arrays([pa.array(term), spelled.cast(pa.string())], names=["term", "item"])
 
 
 def billionths(count: np.ndarray | int, whole: int) -> np.ndarray | int:
@@ -117,7 +128,7 @@ def _merge_pair(left: pa.Table, right: pa.Table) -> pa.Table:
         arrays.append((ids, billionths(counts, whole), billionths(0, whole)))
     (ids_a, p, p_none), (ids_b, q, q_none) = arrays
     total, terms = merge(ids_a, ids_b, p, q, p_none, q_none)
-    return pair.select(["lang", "a", "b"]).append_column("value", pa.array([total])).append_column("terms", pa.array([terms]))
+    return pair.select(["group_a", "group_b"]).append_column("value", pa.array([total])).append_column("seen", pa.array([terms]))
 
 
 def _sql_billionths(count: str, whole: str) -> str:
@@ -142,50 +153,52 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
     A source without terms is as far from others as its unseen terms make it; without kept terms
     all distances are 0. Repeated rows count each time; other columns are ignored.
     """
-    docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    by_term = Window.partitionBy("lang", "term")
-    kept = (docs.mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
-            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-            .select("lang", "source", "term", "n", F.sum("docs").over(by_term).alias("docs"), F.sum("n").over(by_term).alias("lang_n"),
-                    (F.row_number().over(by_term.orderBy("source")) == 1).alias("is_first"))
-            .where(F.col("docs") >= min_docs))
-    kept = cut_lineage(kept.drop("docs"))
-    langs = kept.groupBy("lang").agg(F.count_if("is_first").alias("terms"), F.sum("n").alias("lang_total"))
-    totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = cut_lineage(docs.select("lang", "source").distinct().join(langs, "lang", "left").join(totals, ["lang", "source"], "left")
-                         .select("lang", "source", F.expr("coalesce(terms, 0)").alias("terms"), F.expr("lang_total + 2 * terms").alias("lang_whole"),
-                                 F.expr("coalesce(total, 0) + 2 * terms").alias("whole")))
-
-    a = groups.select("lang", F.col("source").alias("a"), F.col("whole").alias("whole_a"), "terms")
-    b = groups.select("lang", F.col("source").alias("b"), F.col("whole").alias("whole_b"))
+    docs = (docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
+            .withColumns({"group": F.xxhash64("lang", "source"), "lang_id": F.xxhash64("lang")}))
+    by_term = Window.partitionBy("term")
+    kept = (docs.select("group", "lang_id", "text").mapInArrow(_count_terms, "group long, term long, n long, docs long")
+            .groupBy("group", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+            .select("group", "term", "n", F.sum("docs").over(by_term).alias("docs"), F.sum("n").over(by_term).alias("lang_n"),
+                    (F.min("group").over(by_term) == F.col("group")).alias("is_first"))
+            .where(F.col("docs") >= min_docs).drop("docs"))
+    kept = cut_lineage(kept)
+    totals = kept.groupBy("group").agg(F.sum("n").alias("total"), F.count_if("is_first").alias("first_terms"))
+    in_lang = Window.partitionBy("lang")
+    groups = cut_lineage(docs.select("group", "lang", "source").distinct().join(totals, "group", "left")
+                         .withColumns({"terms": F.coalesce(F.sum("first_terms").over(in_lang), F.lit(0)), "lang_total": F.sum("total").over(in_lang)})
+                         .selectExpr("group", "lang", "source", "terms", "coalesce(total, 0) + 2 * terms as whole", "lang_total + 2 * terms as lang_whole"))
+
+    a = groups.selectExpr("lang", "source as a", "group as group_a", "whole as whole_a", "terms")
+    b = groups.selectExpr("lang", "source as b", "group as group_b", "whole as whole_b")
     pairs = cut_lineage(a.join(b, "lang").where("a < b"))
-    blocks = groups.groupBy("lang").agg(F.ceil(F.max("terms") / BLOCK_TERMS).alias("blocks"))
-    arrays = (kept.join(blocks, "lang").withColumn("block", F.expr("pmod(xxhash64(term), blocks)"))
-              .withColumn("id", F.dense_rank().over(Window.partitionBy("lang", "block").orderBy("term")).cast("long"))
-              .groupBy("lang", "source", "block").agg(F.sort_array(F.collect_list(F.struct("id", "n"))).alias("counts"))
-              .select("lang", "source", "block", F.col("counts.id").alias("ids"), F.col("counts.n").alias("counts")))
-    arrays = cut_lineage(arrays)
-    names = ["lang", "a", "b", "whole_a", "whole_b", "block", "ids", "counts"]
-    sides = [pairs.join(arrays.withColumnRenamed("source", side), ["lang", side]).select(names).toDF(*names)
-             .groupBy("lang", "a", "b", "block") for side in ("a", "b")]
-    merged = (sides[0].cogroup(sides[1]).applyInArrow(_merge_pair, "lang string, a string, b string, value long, terms long")
-              .groupBy("lang", "a", "b").agg(F.sum("value").alias("value"), F.sum("terms").alias("seen")))
+    blocks = groups.selectExpr("group", f"cast(ceil(terms / {BLOCK_TERMS}) as long) as blocks")
+    arrays = cut_lineage(kept.join(blocks, "group").groupBy("group", F.expr("pmod(term, blocks)").alias("block"))
+                         .agg(F.sort_array(F.collect_list(F.struct("term", "n"))).alias("counts"))
+                         .select("group", "block", F.col("counts.term").alias("ids"), F.col("counts.n").alias("counts")))
+    names = ["group_a", "group_b", "whole_a", "whole_b", "block", "ids", "counts"]
+    sides = [pairs.join(arrays.withColumnRenamed("group", side), side).select(names).toDF(*names).groupBy("group_a", "group_b", "block")
+             for side in ("group_a", "group_b")]
+    merged = (sides[0].cogroup(sides[1]).applyInArrow(_merge_pair, "group_a long, group_b long, value long, seen long")
+              .groupBy("group_a", "group_b").agg(F.sum("value").alias("value"), F.sum("seen").alias("seen")))
     none_a, none_b = _sql_billionths("0", "whole_a"), _sql_billionths("0", "whole_b")
     value = f"case when terms > 0 then coalesce(value, 0) + (terms - coalesce(seen, 0)) * ({_sql_distance(none_a, none_b)}) else 0 end"
-    distances = pairs.join(merged, ["lang", "a", "b"], "left").withColumn("value", F.expr(value))
+    distances = pairs.join(merged, ["group_a", "group_b"], "left").withColumn("value", F.expr(value))
     both_ways = distances.selectExpr(
         "lang", "value", "inline(array(named_struct('source', a, 'item', b), named_struct('source', b, 'item', a)))")
-    by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    pair_rows = both_ways.withColumn("rank", F.row_number().over(by_value))
+    in_source = Window.partitionBy("lang", "source")
+    place = F.row_number().over(in_source.orderBy(F.desc("value"), "item"))
+    pair_rows = both_ways.withColumns({"part": F.lit("pair"), "rank": place})
 
-    priced = (kept.join(groups, ["lang", "source"])
-              .select("lang", "source", F.col("term").alias("item"), F.expr(_sql_billionths("n", "whole")).alias("p"),
-                      F.expr(_sql_billionths("lang_n", "lang_whole")).alias("q"))
+    priced = (kept.join(groups, "group")
+              .select("lang", "source", "term", F.expr(_sql_billionths("n", "whole")).alias("p"), F.expr(_sql_billionths("lang_n", "lang_whole")).alias("q"))
               .where("p > q").withColumn("value", F.expr(_sql_distance("p", "q"))))
-    term_rows = priced.withColumn("rank", F.row_number().over(by_value)).where(F.col("rank") <= top_terms)
+    # Ties stay until the terms are spelled out, which only the leading ones need to be.
+    leading = cut_lineage(priced.withColumn("rank", F.rank().over(in_source.orderBy(F.desc("value")))).where(F.col("rank") <= top_terms))
+    spelled = (docs.select("lang_id", "text").mapInArrow(_spell_terms, "term long, item string")
+               .join(leading.select("term").distinct(), "term", "left_semi").distinct())
+    term_rows = leading.join(spelled, "term").withColumns({"part": F.lit("term"), "rank": place}).where(F.col("rank") <= top_terms)
     columns = ["lang", "source", "part", "item", "value", "rank"]
-    return (pair_rows.withColumn("part", F.lit("pair")).select(columns)
-            .union(term_rows.withColumn("part", F.lit("term")).select(columns)))
+    return pair_rows.select(columns).union(term_rows.select(columns))
 
 
 def document_source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
