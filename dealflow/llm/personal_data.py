@@ -9,7 +9,9 @@ raise or lower a score, and only spans that reach ``MIN_SCORE`` count.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -94,13 +96,27 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, free))
 
 
+class _Taken:
+    """Spans by start, with the furthest end up to each, so that one search tells whether any overlaps."""
+
+    def __init__(self, spans: list[tuple[int, int, int]]):
+        spans = sorted(spans)
+        self.starts = [a for a, _, _ in spans]
+        self.ends = list(accumulate((b for _, _, b in spans), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+
 def find_spans(text: str | None) -> list[tuple[int, int, int]]:
     """Spans of personal data by start, then kind: start, kind (as a number), end; in characters."""
     if not text:
         return []
     found = [(a, 0, b) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 12 and 12 <= len(digits := m[0].replace(" ", "").replace("-", "")) <= 19 and luhn(digits):
@@ -108,11 +124,11 @@ def find_spans(text: str | None) -> list[tuple[int, int, int]]:
     for m in _PHONE.finditer(text):
         if 9 <= sum("0" <= c <= "9" for c in m[0]) <= 15:
             found.append((m.start(), 3, m.end()))
-    taken = sorted(found)
+    taken = _Taken(found)
     for kind, spans in (("iban", _accounts(text)), ("national_id", map(re.Match.span, _NATIONAL_ID.finditer(text))),
                         ("local_phone", map(re.Match.span, _LOCAL_PHONE.finditer(text)))):
         for start, end in spans:
-            if _score(kind, text, start, end) >= MIN_SCORE and not _overlaps(taken, start, end):
+            if _score(kind, text, start, end) >= MIN_SCORE and not taken.overlaps(start, end):
                 found.append((start, KINDS.index(kind), end))
     return sorted(found)
 
@@ -123,10 +139,6 @@ def _score(kind: str, text: str, start: int, end: int) -> float:
     return score + 0.4 * bool(raises.search(near)) - 0.4 * bool(lowers.search(near))
 
 
-def _overlaps(spans: list[tuple[int, int, int]], start: int, end: int) -> bool:
-    return any(a < end and start < b for a, _, b in spans)
-
-
 def masked(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
     """The text with each span replaced by its kind, such as ``[email]``; overlapping spans become one."""
     if not spans:

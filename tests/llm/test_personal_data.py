@@ -63,6 +63,15 @@ def test_long_runs_take_linear_time():
         assert [s for s in find_spans(text) if s[1] == 0] == []
 
 
+def test_long_digit_runs_and_many_spans():
+    zeros = "0" * 5000
+    assert find_spans(f"{zeros}.1.1.1")[0] == (0, 1, 5006) and find_spans(f"1.{zeros}.{zeros}9.2")[0][:2] == (0, 1)
+    assert [s for s in find_spans(f"{zeros}1000.1.1.1") if s[1] == 1] == []
+    text = "SSN 078-05-1120 of a@b.co, " * 50_000
+    spans = find_spans(text)
+    assert len(spans) == 100_000 and spans[-2:] == [(len(text) - 23, 5, len(text) - 12), (len(text) - 8, 0, len(text) - 2)]
+
+
 def test_odd_rows_and_masking(spark):
     rows = [(1, "mail é a@b.cd or 1.2.3.4"), (1, None), (None, ""), (2, "clean text")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("spans", F.lit(3))
