@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dealflow.functions.deal import deal_payload, whole_value
 from dealflow.operators import listing, sends
 from dealflow.plans import marts
+from dealflow.plans.send_audit import audit_sends
 from dealflow.sinks.tables import fresh_dir, materialize, work_dir
 from dealflow.sources.extracts import Extracts, staging_from_dir
 
@@ -46,6 +47,13 @@ def deal_ledger_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return sends.ledger_diff(today, sends.deal_ledger(ex.deal_sends))
 
 
+def deal_send_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each deal the CRM accepted, beside what the shop's data said when it was sent and what they say now."""
+    ex = Extracts(spark, source_dir)
+    today = todays_deals(marts.deal_mart_clean(ex.orders, ex.payments, ex.customers))
+    return audit_sends(ex.deal_sends, ex.orders, ex.payments, ex.customers, today)
+
+
 def deal_json_payload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each deal's create request body, beside its order id."""
     stg = staging_from_dir(spark, source_dir)

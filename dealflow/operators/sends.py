@@ -47,6 +47,11 @@ def duplicate_remote_deals(sends: DataFrame) -> DataFrame:
             .where("creates > 1"))
 
 
+def created_id(response: str) -> F.Column:
+    """The id of the deal that a reply to a create request names; NULL if it names none."""
+    return F.from_json(response, CREATED_SCHEMA)["data"]["id"].try_cast("bigint")
+
+
 def done_orders(sends: DataFrame) -> DataFrame:
     """Distinct order ids that have at least one successful create."""
     return sends.where(_loaded() & F.col("order_id").isNotNull()).select("order_id").distinct()
@@ -64,12 +69,11 @@ def deal_ledger(sends: DataFrame) -> DataFrame:
                                F.struct("sent_at", "send_id")).alias("_last"),
                       F.count(F.lit(1)).alias("creates")))
     payload = F.from_json("_last.payload", PAYLOAD_SCHEMA)
-    created = F.from_json("_last.response", CREATED_SCHEMA)
     return per_order.select(
         "order_id", F.col("_last.send_id").alias("send_id"), F.col("_last.run_date").alias("run_date"),
         payload["title"].alias("title"), payload["status"].alias("status"),
         payload["value"].try_cast("int").alias("value"),
-        created["data"]["id"].try_cast("bigint").alias("remote_id"),
+        created_id("_last.response").alias("remote_id"),
         "creates")
 
 

@@ -2,8 +2,7 @@
 
 Parsing finishes before anything is sent: the parsed lines are stored first, the
 malformed ones (with their raw text) go to a quarantine table, and only then are
-the well-formed lines sent, from the stored copy. The request log is written once,
-so reading the outcomes again sends nothing.
+the well-formed lines sent, each exactly once. Reading the outcomes again sends nothing.
 """
 
 from __future__ import annotations
@@ -41,9 +40,9 @@ def load_deal_file(lines: DataFrame, transport: crm.Transport, tokens: crm.Token
                    parallelism: int | None = None) -> DataFrame:
     """Send each well-formed line once and return one outcome per sent line."""
     imported = import_and_quarantine(lines, out_dir)
-    deals = imported.parsed.where(~F.col("malformed")).select("line_id", "title", "status", "value")
-    log = crm.publish(deals, transport, tokens, f"{out_dir}/requests", key="line_id", parallelism=parallelism)
-    return crm.outcomes(log, key="line_id")
+    deals = imported.parsed.where(~F.col("malformed")).select(F.col("line_id").alias("order_id"), "title", "status", "value")
+    sent = publish_once(deals, transport, tokens, f"{out_dir}/sends", parallelism=parallelism)
+    return sent.select(F.col("order_id").alias("line_id"), "title", "status", "value", "http_code", "outcome")
 
 
 def load_deal_folder(spark: SparkSession, path: str, transport: crm.Transport, tokens: crm.TokenProvider, out_dir: str,

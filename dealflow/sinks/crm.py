@@ -91,6 +91,10 @@ class HttpTransport:
         """Replace the fields of a deal: ``PUT {base_url}/deals/{remote_id}``."""
         return self._request(session, "PUT", f"/deals/{remote_id}", token, payload.encode("utf-8"))
 
+    def delete_deal(self, session: dict, remote_id: int, token: str) -> tuple[int | None, str | None]:
+        """Delete a deal: ``DELETE {base_url}/deals/{remote_id}``."""
+        return self._request(session, "DELETE", f"/deals/{remote_id}", token)
+
     def list_deals(self, session: dict, start: int, limit: int, token: str) -> tuple[int | None, str | None]:
         """One page of the deal listing: ``GET {base_url}/deals?start=..&limit=..``."""
         return self._request(session, "GET", f"/deals?start={start}&limit={limit}", token)
@@ -110,7 +114,7 @@ class HttpTransport:
 
 
 def _send_batches(batches: Iterator[pd.DataFrame], transport: Transport, tokens: TokenProvider,
-                  auto_refresh: bool, may_resend: bool, update: bool) -> Iterator[pd.DataFrame]:
+                  auto_refresh: bool, may_resend: bool, request: str) -> Iterator[pd.DataFrame]:
     if not may_resend and TaskContext.get().attemptNumber() > 0:
         raise RuntimeError("an earlier attempt of this task may have sent some of its deals")
     session = transport.open()
@@ -119,15 +123,15 @@ def _send_batches(batches: Iterator[pd.DataFrame], transport: Transport, tokens:
     for pdf in batches:
         out = []
         for base in zip(*(pdf[c] for c in carried)):
-            target, payload = int(base[1]) if update else None, base[-1]
-            code, body = _safe_send(transport, session, payload, token, target)
+            target, payload = None if request == "create" else int(base[1]), base[-1]
+            code, body = _safe_send(transport, session, request, payload, token, target)
             attempt = 1
             if code == 401 and auto_refresh:
                 out.append(base + (attempt, False, code, body))
                 attempt = 2
                 try:
                     token = tokens.token(True)
-                    code, body = _safe_send(transport, session, payload, token, target)
+                    code, body = _safe_send(transport, session, request, payload, token, target)
                 except Exception as err:  # a failed refresh fails this row, not the task
                     code, body = None, f"token refresh failed: {type(err).__name__}"
             out.append(base + (attempt, True, code, body))
@@ -137,12 +141,14 @@ def _send_batches(batches: Iterator[pd.DataFrame], transport: Transport, tokens:
         yield frame
 
 
-def _safe_send(transport: Transport, session: Any, payload: str, token: str,
+def _safe_send(transport: Transport, session: Any, request: str, payload: str, token: str,
                target: int | None) -> tuple[int | None, str | None]:
-    """Create a deal, or update the deal ``target``; a failing request becomes a failed row, never a failed task."""
+    """Create a deal, or update or delete the deal ``target``; a failing request becomes a failed row, never a failed task."""
     try:
-        if target is None:
+        if request == "create":
             code, body = transport.create_deal(session, payload, token)
+        elif request == "delete":
+            code, body = transport.delete_deal(session, target, token)
         else:
             code, body = transport.update_deal(session, target, payload, token)
         return (int(code) if code is not None else None), body
@@ -169,14 +175,16 @@ def ship_by_value(*objects: Any) -> None:
 
 def publish(deals: DataFrame, transport: Transport, tokens: TokenProvider, out_path: str,
             key: str = "order_id", parallelism: int | None = None, auto_refresh: bool = True,
-            run_date: str | None = None, may_resend: bool = True, target: str | None = None) -> DataFrame:
+            run_date: str | None = None, may_resend: bool = True, target: str | None = None,
+            delete: bool = False) -> DataFrame:
     """Send one create request per deal row and store the request log once.
 
     ``deals`` has ``key, title, status, value``. Returns the stored request log read
     back: one row per request (a 401 followed by a resend gives two), with
     ``final`` marking the request that decides the deal's outcome. Without
     ``may_resend``, a task that Spark retries fails instead of sending its rows again.
-    With ``target``, a column of remote deal ids, the requests update those deals instead.
+    With ``target``, a column of remote deal ids, the requests update those deals instead,
+    or, with ``delete``, delete them.
     """
     spark = deals.sparkSession
     # Ids travel as text: beside a NULL, pandas would turn whole numbers into floats.
@@ -187,7 +195,8 @@ def publish(deals: DataFrame, transport: Transport, tokens: TokenProvider, out_p
     if parallelism:
         rows = rows.repartition(parallelism)
     ship_by_value(transport, tokens)
-    sent = rows.mapInPandas(lambda it: _send_batches(it, transport, tokens, auto_refresh, may_resend, target is not None), REQUEST_LOG_SCHEMA)
+    request = "create" if target is None else "delete" if delete else "update"
+    sent = rows.mapInPandas(lambda it: _send_batches(it, transport, tokens, auto_refresh, may_resend, request), REQUEST_LOG_SCHEMA)
     stamped = sent.select(
         F.xxhash64(F.lit(out_path), "_seq", "attempt").alias("send_id"),
         F.lit(run_date).cast("date").alias("run_date") if run_date else F.current_date().alias("run_date"),

@@ -2,8 +2,8 @@
 
 The listing is paged by offset: a page at ``start`` with ``limit`` items says
 whether more items follow and where the next page starts (``start + limit``).
-Offsets are therefore known in advance, so a wave of ``wave`` pages is fetched by
-as many tasks at once; fetching stops after the first wave holding a page that
+Offsets are therefore known in advance, so a wave of pages is fetched by
+many tasks at once; fetching stops after the first wave holding a page that
 says no more items, and fails if a page before it can't be read after retries. Each reply
 becomes a row in the layout of the recorded listing replies (``page_id,
 listing_id, start_cursor, fetched_at, http_code, body``), so the listing parsers
@@ -21,12 +21,14 @@ from typing import Any, Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from dealflow.operators.listing import deal_list, parse_pages
 from dealflow.schemas import DEAL_PAGES
 from dealflow.sinks.crm import TokenProvider, ship_by_value
 
 RETRY_CODES = (429, 500, 502, 503, 504)
+#: Pages of one wave at most; beyond the end of the listing as many requests can be in vain.
+MOST_PAGES = 4096
 
 
 class ListingTransport(Protocol):
@@ -73,26 +75,41 @@ def fetch_listing(spark: SparkSession, transport: ListingTransport, tokens: Toke
                   out_path: str, limit: int = 100, wave: int = 16, retries: int = 2) -> DataFrame:
     """Fetch every page of one listing run into ``out_path``; returns all stored replies.
 
-    Each wave is one Spark job over ``wave`` offsets, written once as its own
-    folder; the loop on the driver reads back only each wave's more-items flags.
+    The first page tells how many deals the CRM puts on one, which may be fewer than ``limit``. Each
+    further wave is one Spark job over twice as many pages as the last, with at most ``wave`` requests at a
+    time, written once as its own folder; the driver reads back only where each page ends.
     """
     ship_by_value(transport, tokens)
-    first = 0
+    first, step, pages = 0, limit, 1
     for number in itertools.count():
-        offsets = spark.createDataFrame([(first + i * limit,) for i in range(wave)], "start long") \
-            .repartition(wave)
+        offsets = spark.range(first, first + pages * step, step).toDF("start").repartition(min(pages, wave))
         wave_path = f"{out_path.rstrip('/')}/wave={number:06d}"
         offsets.mapInPandas(lambda it: _fetch_offsets(it, transport, tokens, listing_id, limit, retries),
                             DEAL_PAGES).write.parquet(wave_path)
-        fetched = spark.read.schema(DEAL_PAGES).parquet(wave_path)
-        more = F.get_json_object("body", "$.additional_data.pagination.more_items_in_collection")
-        usable = (fetched.where((F.col("http_code") == 200) & more.isNotNull())
-                  .select("start_cursor", (more == "true").alias("more")).collect())
-        ends = [r.start_cursor for r in usable if not r.more]
-        needed = range(first, min(ends, default=first + (wave - 1) * limit) + 1, limit)
-        if missing := set(needed) - {r.start_cursor for r in usable}:
+        read = (parse_pages(spark.read.schema(DEAL_PAGES).parquet(wave_path)).where("usable and more_items is not null")
+                .select("start_cursor", "more_items", "next_start").collect())
+        ends = [r.start_cursor for r in read if not r.more_items]
+        needed = range(first, min(ends, default=first + (pages - 1) * step) + 1, step)
+        if missing := set(needed) - {r.start_cursor for r in read}:
             raise RuntimeError(f"the listing page at {min(missing)} could not be read")
+        following = {r.start_cursor: r.next_start for r in read if r.more_items and r.next_start is not None}
+        first += pages * step
+        if not number and following:
+            first = step = following[0]
+        if any(following.get(start, start + step) != start + step for start in needed):
+            raise RuntimeError("the CRM changed how many deals it puts on a page")
         if ends:
             break
-        first += wave * limit
+        pages = min(2 * pages, MOST_PAGES) if number else wave
     return spark.read.schema(DEAL_PAGES).parquet(out_path).select(*DEAL_PAGES.fieldNames())
+
+
+def fetch_deals(spark: SparkSession, transport: ListingTransport, tokens: TokenProvider, out_path: str,
+                limit: int = 100, wave: int = 16) -> DataFrame:
+    """Every deal that the CRM holds now: ``deal_id, title, status, value``.
+
+    The raw replies stay below ``out_path``, in the layout of recorded ones. A page that can't be read
+    fails the call, so the list is never short.
+    """
+    pages = fetch_listing(spark, transport, tokens, 1, out_path, limit, wave)
+    return deal_list(pages).select("deal_id", "title", "status", "value")
