@@ -1,8 +1,8 @@
-"""Mix sources of documents to target shares, by one rate for each source.
+"""Mix sources of documents to target shares by entropy balancing.
 
-All documents of a source have the same rate, its target over its words, whatever their
-sizes. The rates are then rounded to whole copies, so that the words taken from a source
-come near its target.
+Of all ways to weigh a source's documents so that their words meet its target, the one nearest to
+taking each once has the rates ``exp(tilt * size)``. The tilt is the one unknown of the convex dual and is
+found by Newton steps, for all sources at once. The rates are then rounded to whole copies.
 
 Everything runs on sums: per source, and per source and document size. Documents are
 only looked at again to hand out the copies of their size.
@@ -21,7 +21,9 @@ from dealflow.sinks.tables import cut_lineage
 WEIGHTS = (5, 2, 1)
 #: A document is taken so many times at most.
 MAX_COPIES = 3
-_NEWTON_STEPS = 60
+_NEWTON_STEPS = 40
+#: The steps end when the words of every source are so near to its target, as a share of it.
+_NEAR = 1e-4
 #: Copies are handed out within groups of documents of one size, so many for a size.
 _GROUPS = 1024
 
@@ -54,8 +56,35 @@ def targets(sources: DataFrame, weights: Sequence[int] = WEIGHTS, max_copies: in
         "source", "source_size", "target")
 
 
-#: Newton steps on the dual of one source, from equal weights: the words of its documents times their rate meet the target.
-_TILT = f"exp(aggregate(sequence(1, {_NEWTON_STEPS}), 0D, (x, i) -> x + target / (usable * exp(x)) - 1))"
+#: Copies of a document for a tilt; sizes count in units of ``scale``, so that tilts are of a like order for all sources.
+_RATE = f"least({MAX_COPIES}D, exp(tilt * unit_size / scale))"
+
+
+def find_tilts(sizes: DataFrame) -> DataFrame:
+    """The ``tilt`` and ``scale`` of each source under which its words meet its target.
+
+    ``sizes`` has ``source, unit_size, weighed`` (units of this size) and ``target``, which ``MAX_COPIES`` of all units
+    must exceed. Each step sums over the sizes where they are; only a row per source goes from one step to the next.
+    """
+    state = cut_lineage(sizes.groupBy("source").agg(
+        F.first("target").alias("target"), (F.sum(F.col("weighed") * F.col("unit_size")) / F.sum("weighed")).alias("scale"))
+        .selectExpr("source", "target", "scale", "0D as tilt", "double(null) as low", "double(null) as high"))
+    # Where a step leaves the bounds known so far, half the way between them is taken, or twice the way from the only one.
+    within = "newton > coalesce(low, double('-inf')) and newton < coalesce(high, double('inf'))"
+    tilt = f"case when off <= {_NEAR} then tilt when {within} then newton when low is null then 2 * high - 1 when high is null then 2 * low + 1 else (low + high) / 2 end"
+    for _ in range(_NEWTON_STEPS):
+        own = state.withColumnRenamed("source", "of_source").drop("target")
+        sums = (sizes.join(own, F.expr("source <=> of_source")).withColumn("rate", F.expr(_RATE))
+                .withColumn("words", F.expr("weighed * unit_size * rate"))
+                .groupBy("source").agg(F.sum("words").alias("taken"), F.sum(F.expr(f"if(rate < {MAX_COPIES}, words * unit_size / scale, 0)")).alias("slope"),
+                                       *(F.first(c).alias(c) for c in ("target", "scale", "tilt", "low", "high"))))
+        state = cut_lineage(sums.withColumn("newton", F.expr("if(taken > 0 and slope > 0, tilt + ln(target / taken) * taken / slope, null)"))
+                            .selectExpr("source", "target", "scale", "tilt", "newton", "abs(taken / target - 1) as off",
+                                        "if(taken < target, tilt, low) as low", "if(taken < target, high, tilt) as high")
+                            .withColumn("tilt", F.expr(tilt)).drop("newton"))
+        if state.where(F.col("off") > _NEAR).isEmpty():
+            break
+    return state.select("source", "tilt", "scale")
 
 
 def _copies_by_size(units: DataFrame, found: DataFrame) -> DataFrame:
@@ -64,15 +93,18 @@ def _copies_by_size(units: DataFrame, found: DataFrame) -> DataFrame:
     Units larger than the target have no part in the balance, as even one copy is too much.
     """
     own = Window.partitionBy("source")
-    rows = (units.groupBy("source", "unit_size").agg(F.count("*").alias("n"))
-            .join(found.select(F.col("source").alias("of_source"), "target"), F.expr("source <=> of_source")).drop("of_source")
-            .withColumn("weighed", F.expr("if(unit_size <= target, n, 0)"))
-            .withColumn("usable", F.sum(F.col("weighed") * F.col("unit_size")).over(own))
-            .withColumn("rate", F.expr(f"case when usable = 0 or target = 0 then 0D when target >= {MAX_COPIES} * usable "
-                                       f"then {MAX_COPIES}D else {_TILT} end"))
-            .withColumn("upto", F.sum("weighed").over(own.orderBy(F.desc("unit_size"))))
-            .withColumn("copies", F.expr("cast(floor(rate * upto + 0.5) - floor(rate * (upto - weighed) + 0.5) as bigint)"))
-            .withColumn("copies", F.expr(f"least(copies, {MAX_COPIES} * n)")))
+    rows = cut_lineage(units.groupBy("source", "unit_size").agg(F.count("*").alias("n"))
+                       .join(found.select(F.col("source").alias("of_source"), "target"), F.expr("source <=> of_source")).drop("of_source")
+                       .withColumn("weighed", F.expr("if(unit_size > 0 and unit_size <= target, n, 0)"))
+                       .withColumn("usable", F.sum(F.col("weighed") * F.col("unit_size")).over(own)))
+    tilts = find_tilts(rows.where(f"weighed > 0 and target < {MAX_COPIES} * usable"))
+    upto = own.orderBy(F.desc("unit_size"))
+    rows = (rows.join(tilts.withColumnRenamed("source", "of_source"), F.expr("source <=> of_source"), "left").drop("of_source")
+            .withColumn("wanted", F.expr(f"weighed * if(target >= {MAX_COPIES} * usable, {MAX_COPIES}D, coalesce({_RATE}, 0))"))
+            .withColumn("upto", F.sum("wanted").over(upto))
+            .withColumn("copies", F.expr("cast(floor(upto + 0.5) as bigint)"))
+            .withColumn("copies", F.col("copies") - F.coalesce(F.lag("copies").over(upto), F.lit(0)))
+            .withColumn("copies", F.expr(f"greatest(0, least(copies, {MAX_COPIES} * weighed))")))
     for _ in range(5):  # what is missing or too much is less than a large document; a copy of about that size sets it right
         can = F.expr(f"if(missing > 0, copies < {MAX_COPIES} * n, copies > 0) and unit_size > 0 and unit_size < 2 * abs(missing)")
         distance = F.when(can, F.abs(F.abs("missing") - F.col("unit_size")))

@@ -21,6 +21,8 @@ BUCKETS = 16
 BATCH_TOKENS = 65536
 #: Full batches, about, that are filled together from one group of sequences.
 _GROUP_BATCHES = 64
+#: A word with what stands between it and the next one; the first also with what stands before it.
+_WORD = r"(?:^[\\x20\\x09-\\x0D]+)?[^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]*"
 
 
 def best_lengths(histogram: Sequence[tuple[int, int]], buckets: int) -> list[int]:
@@ -65,7 +67,7 @@ def best_lengths(histogram: Sequence[tuple[int, int]], buckets: int) -> list[int
 
 
 def pack(docs: DataFrame, max_length: int = MAX_LENGTH, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         id_col: str = "doc_id", text_col: str = "text", with_text: bool = False) -> DataFrame:
     """Cut documents into sequences and put every sequence into a batch.
 
     Returns a row per sequence: the document's id, ``first_word`` (from 0), ``n_words``,
@@ -73,11 +75,18 @@ def pack(docs: DataFrame, max_length: int = MAX_LENGTH, buckets: int = BUCKETS,
     padding they take ``batch_tokens`` words at most (a single sequence may take more). A
     document without words has one row with 0 words and no batch. Ids may be null or
     repeat; other columns are ignored.
+
+    ``with_text`` adds the ``text`` of each sequence, whose parts make up the whole text of its document, and
+    ``copy``, which counts equal sequences of one document from 1, null without words.
     """
-    sized = docs.select(F.col(id_col).alias("id"), word_count(text_col).alias("size"))
+    text = F.col(text_col) if with_text else F.lit(None).cast("string")
+    sized = docs.select(F.col(id_col).alias("id"), word_count(text_col).alias("size"), text.alias("text"))
     cuts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(max_length).cast("long"))
+    # Cut before there is a row for each piece, so that a long text is cut only once.
+    sized = sized.withColumn("words", F.expr(f"if(size > {max_length}, regexp_extract_all(text, '{_WORD}', 0), null)"))
+    own_text = F.coalesce(F.expr(f"array_join(slice(words, cast(first_word + 1 as int), {max_length}), '')"), "text").alias("text")
     pieces = cut_lineage(sized.withColumn("first_word", F.explode(cuts)).select(
-        "id", "first_word", F.least(F.col("size") - F.col("first_word"), F.lit(max_length)).alias("n_words")))
+        "id", "first_word", F.least(F.col("size") - F.col("first_word"), F.lit(max_length)).alias("n_words"), *([own_text] if with_text else [])))
     # At most max_length rows, whatever the input.
     histogram = [tuple(r) for r in pieces.where("n_words > 0").groupBy("n_words").count().collect()]
     lengths = best_lengths(histogram, buckets)
@@ -91,13 +100,20 @@ def pack(docs: DataFrame, max_length: int = MAX_LENGTH, buckets: int = BUCKETS,
         found = F.when((F.col("n_words") > 0) & (F.col("n_words") <= high), F.struct(
             F.lit(high).cast("long").alias("padded_length"), F.lit(fits).cast("long").alias("fits"),
             F.lit(groups).cast("long").alias("groups"))).otherwise(found)
-    placed = pieces.withColumn("to", found).select("id", "first_word", "n_words", "to.*").withColumn(
+    placed = pieces.withColumn("to", found).select("to.*", *pieces.columns).withColumn(
         "group", F.pmod(F.xxhash64("id", "first_word"), F.col("groups")))
     order = Window.partitionBy("padded_length", "group").orderBy(F.xxhash64("first_word", "id"), "id", "first_word", "n_words")
     number = F.floor((F.row_number().over(order) - 1) / F.col("fits"))
     batches = placed.where("n_words > 0").withColumn("batch", F.concat_ws("-", "padded_length", "group", number))
     empty = placed.where("n_words = 0").withColumn("batch", F.lit(None).cast("string"))
-    return batches.unionByName(empty).select(F.col("id").alias(id_col), "first_word", "n_words", "padded_length", "batch")
+    added = []
+    if with_text:
+        # Equal sequences are in one group, so they are counted where they are.
+        equal = Window.partitionBy("padded_length", "group", "id", "first_word", F.xxhash64("text")).orderBy("batch")
+        batches = batches.withColumn("copy", F.row_number().over(equal))
+        empty = empty.withColumn("copy", F.lit(None).cast("int"))
+        added = ["copy", "text"]
+    return batches.unionByName(empty).select(F.col("id").alias(id_col), "first_word", "n_words", "padded_length", "batch", *added)
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

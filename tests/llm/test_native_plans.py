@@ -113,3 +113,19 @@ def test_batches_hold_every_word_within_budget(docs):
         assert len({r.padded_length for r in rows}) == 1 and sum(r.padded_length for r in rows) <= 400
         assert all(r.n_words <= r.padded_length for r in rows)
     assert pack(docs.where("false")).count() == 0
+
+
+def test_sequences_make_up_the_texts(spark):
+    gap = " " * 250
+    texts = ["a b c d e f g", " \n a  b\tc\x0c d\r\ne  ", f"a{gap}b c{gap}d e", "one", "", None, "x y", "x y", "x z"]
+    docs = spark.createDataFrame([(i // 2 * 2, t) for i, t in enumerate(texts)], "doc_id long, text string").withColumn("copy", F.lit("own"))
+    found = pack(docs, max_length=2, buckets=2, batch_tokens=4, with_text=True).collect()
+    for i in (0, 2):
+        parts = {}
+        for r in sorted((r for r in found if r.doc_id == i and r.batch), key=lambda r: r.first_word):
+            assert len(r.text.split()) == r.n_words <= 2
+            parts.setdefault(r.first_word, []).append(r.text)
+        whole = [t for k, t in enumerate(texts) if k // 2 * 2 == i]
+        assert sum(map(len, whole)) == sum(len(t) for own in parts.values() for t in own)
+    assert sorted((r.text, r.copy) for r in found if r.doc_id == 6 or r.doc_id == 8) == [("x y", 1), ("x y", 2), ("x z", 1)]
+    assert [(r.text, r.copy, r.batch) for r in found if not r.n_words] in ([("", None, None), (None, None, None)], [(None, None, None), ("", None, None)])
