@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm.mixture import mix_sources
+from dealflow.llm.mixture import mix_sources, word_count
 from dealflow.llm.near_copies import near_copies
 from dealflow.llm.packing import pack
 from dealflow.llm.personal_data import mask_personal_data
@@ -38,22 +38,28 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: st
 
 
 def mask_persons(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Put the kind of personal data in its place."""
+    """Put the kind of personal data in its place. All rows stay, those with a null text or id too."""
     masked = mask_personal_data(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their target shares."""
-    taken = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
-    taken = taken.withColumnRenamed("doc_id", "_doc_id").hint("shuffle_hash")
-    return (docs.join(taken, F.expr("doc_id <=> _doc_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
+    """Repeat or leave out documents so that the sources reach their target shares.
+
+    Documents that share an id have their own copies each, unless they agree in source and number of words too.
+    """
+    taken = mix_sources(docs).where("copies > 0").select(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_words"), F.col("copies").cast("int").alias("_copies")).distinct()
+    same = F.expr("doc_id <=> _id and source <=> _source") & (word_count("text") == F.col("_words"))
+    return docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Put the documents into training batches."""
-    return pack(docs)
+    """Put the documents into training batches, each sequence with its text and the number of its copy.
+
+    Texts without words have a row without batch; ids may be null or repeat.
+    """
+    return pack(docs, with_text=True)
 
 
 STAGES = [
