@@ -3,8 +3,8 @@
 Two documents are linked if the Jaccard similarity of their n-gram sets reaches a
 threshold. Comparing all pairs is out of the question, so:
 
-1. Every n-gram gets a place in one global order, rarest first, from the counts of its
-   words in all documents. Two sets that are similar enough share an n-gram among the
+1. Every n-gram gets a place in one global order, rarest first, from counts of all n-grams in
+   all documents. So a passage that many texts share comes last, even if its words are rare. Two sets that are similar enough share an n-gram among the
    first few of each in this order (the prefix), so only sets that meet in a prefix
    n-gram are candidates. Rare n-grams seldom meet by chance.
 2. Where they meet, their sizes, the positions of the shared n-gram, and a bound on
@@ -32,8 +32,8 @@ from dealflow.llm.components import components
 from dealflow.llm.words import Words, mix, slices
 from dealflow.sinks.tables import cut_lineage
 
-#: Words are counted in so many slots; the table of counts has this fixed size at any scale.
-SLOTS = 1 << 18
+#: N-grams are counted in so many slots; the table of counts has this fixed size at any scale.
+SLOTS = 1 << 20
 #: A cluster with more sets than this is compared in pairs of blocks of about this many.
 BLOCK_SETS = 4096
 #: In groups up to this size all pairs are tried at once, above it set by set.
@@ -64,12 +64,8 @@ class GramSets:
     """The set of n-grams of each text of a slice, ordered from rare to frequent."""
 
     def __init__(self, words: Words, n: int, weights: np.ndarray):
-        starts, owner, hashes = words.windows(n, whole_if_shorter=True)
-        total = np.zeros(len(words.hashes) + 1, np.int64)
-        np.cumsum(weights[words.hashes >> np.uint64(46)], out=total[1:])
-        ends = np.minimum(starts + n, words.bounds[1:][owner])
-        rarity = np.minimum(total[ends] - total[starts], 0xFFFF).astype(np.uint64)
-        grams = rarity << np.uint64(48) | hashes >> np.uint64(16)
+        _, owner, hashes = words.windows(n, whole_if_shorter=True)
+        grams = weights[_slot(hashes)].astype(np.uint64) << np.uint64(48) | hashes >> np.uint64(16)
         order = np.lexsort((grams, owner))
         grams, owner = grams[order], owner[order]
         new = np.ones(len(grams), bool)
@@ -98,30 +94,34 @@ class GramSets:
         return np.packbits(odd.astype(np.uint8), bitorder="little").view("<u8")
 
 
-def _word_weights(docs: DataFrame) -> np.ndarray:
-    """How frequent the words of each slot are in all documents: 512 times the logarithm of their count."""
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - SLOTS.bit_length() + 1)
+
+
+def _gram_weights(docs: DataFrame, n: int) -> np.ndarray:
+    """How frequent the n-grams of each slot are in all documents: 2048 times the logarithm of their count."""
+    kinds = {"slot": "<i4", "n": "<i8"}
+
+    def row(counts: np.ndarray) -> pa.RecordBatch:
+        slot = np.flatnonzero(counts)
+        return packed.pack(slot >> 15, {"slot": slot.astype(np.int32), "n": counts[slot]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
         for batch in batches:
             for part in slices(_column(batch, "text")):
-                counts += np.bincount((part.words(fold_case=True).hashes >> np.uint64(46)).astype(np.int64), minlength=SLOTS)
-        slot = np.flatnonzero(counts)
-        yield packed.pack(slot >> 15, {"slot": slot.astype(np.int32), "n": counts[slot]})
+                counts += np.bincount(_slot(part.words(fold_case=True).windows(n, whole_if_shorter=True)[2]).astype(np.int64), minlength=SLOTS)
+        yield row(counts)
 
     def add(a: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SLOTS, np.int64)
-        np.add.at(counts, a["slot"], a["n"])
-        slot = np.flatnonzero(counts)
-        yield packed.pack(slot >> 15, {"slot": slot.astype(np.int32), "n": counts[slot]})
+        yield row(np.bincount(a["slot"], a["n"], SLOTS).astype(np.int64))
 
-    kinds = {"slot": "<i4", "n": "<i8"}
     sums = packed.by_bucket(docs.select("text").mapInArrow(count, packed.schema(list(kinds))), SLOTS >> 15, kinds,
                             add, packed.schema(list(kinds)))
     counts = np.ones(SLOTS, np.int64)
-    for row in sums.collect():  # at most SLOTS numbers, whatever the input
-        np.add.at(counts, np.frombuffer(row["slot"], "<i4"), np.frombuffer(row["n"], "<i8"))
-    return np.round(512 * np.log2(counts)).astype(np.int64)
+    for found in sums.collect():  # at most SLOTS numbers, whatever the input
+        counts[np.frombuffer(found["slot"], "<i4")] = np.frombuffer(found["n"], "<i8")
+    return np.minimum(np.round(2048 * np.log2(counts)), 0xFFFF).astype(np.uint16)
 
 
 def _needed(size: np.ndarray, percent: int) -> np.ndarray:
@@ -250,7 +250,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "d
     docs = (docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
             .where("doc is not null"))
     buckets = packed.bucket_count(spark)
-    weights = spark.sparkContext.broadcast(_word_weights(docs))
+    weights = spark.sparkContext.broadcast(_gram_weights(docs, n))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
