@@ -34,6 +34,8 @@ from dealflow.sinks.tables import cut_lineage
 
 #: N-grams are counted in so many slots; the table of counts has this fixed size at any scale.
 SLOTS = 1 << 20
+#: Texts are handled in slices of about so many bytes; their n-grams take many times as much.
+_SLICE_BYTES = 1 << 20
 #: A cluster with more sets than this is compared in pairs of blocks of about this many.
 BLOCK_SETS = 4096
 #: In groups up to this size all pairs are tried at once, above it set by set.
@@ -109,7 +111,7 @@ def _gram_weights(docs: DataFrame, n: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            for part in slices(_column(batch, "text")):
+            for part in slices(_column(batch, "text"), _SLICE_BYTES):
                 counts += np.bincount(_slot(part.words(fold_case=True).windows(n, whole_if_shorter=True)[2]).astype(np.int64), minlength=SLOTS)
         yield row(counts)
 
@@ -257,7 +259,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "d
             ids = _column(batch, "doc").to_numpy()
             seen, parts = np.zeros(0, np.uint64), {c: [] for c in _COLUMNS if c != "counts"}
             base = 0
-            for part in slices(_column(batch, "text")):
+            for part in slices(_column(batch, "text"), _SLICE_BYTES):
                 sets = GramSets(part.words(fold_case=True), n, weights.value)
                 parts["doc"].append(ids[part.first:part.first + len(part)])
                 parts["doc_set"].append(sets.ids)
@@ -358,7 +360,7 @@ def _compare(docs: DataFrame, first: DataFrame, clusters: DataFrame, n: int, per
             doc.append(_column(batch, "doc").to_numpy())
             block.append(_column(batch, "block").to_numpy())
             meeting.append(_column(batch, "meeting").to_numpy())
-            for part in slices(_column(batch, "text")):
+            for part in slices(_column(batch, "text"), _SLICE_BYTES):
                 own = GramSets(part.words(fold_case=True), n, weights.value)
                 sets += np.split(own.grams, own.bounds[1:-1])
                 sketches.append(own.sketches)

@@ -25,7 +25,7 @@ from dealflow.sinks.tables import cut_lineage
 #: Ids in a block on average, and so about the most that an array can hold.
 BLOCK_TERMS = 1 << 15
 #: Texts are counted in slices of about so many bytes before their terms are shuffled.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 #: Ids of the shorter array that are looked up with one gallop.
 _RUN = 256
 
