@@ -117,6 +117,9 @@ def daily_payments_stream(payments: DataFrame, log: BatchLog, checkpoint: str) -
     A payment is on time when it was loaded at most 48 hours after the end of its
     UTC payment day; later ones go to the ``late`` side table and only their count
     reaches the daily result.
+
+    Payments arrive in the order in which they were loaded. So once one has been loaded after a day's close, the
+    day's totals are final, and the batch that brings it emits the day to ``closed``, where each day stands once.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         day = utc_day("paid_at")
@@ -127,7 +130,10 @@ def daily_payments_stream(payments: DataFrame, log: BatchLog, checkpoint: str) -
             F.count_if("on_time").alias("payments"),
             F.sum(F.when(F.col("on_time"), F.col("amount"))).cast(MONEY).alias("amount_sum"),
             F.count_if(~F.col("on_time")).alias("dropped_late")))
+        log.append("progress", batch_id, tagged.agg(F.max("loaded_at").alias("loaded_upto")))
         tagged.unpersist()
+        if not log.has("closed", batch_id):
+            log.append("closed", batch_id, _newly_closed(log))
 
     run_available(payments, _each_once(log, "payment_id", "loaded_at", handle), checkpoint)
 
@@ -141,6 +147,23 @@ def _merge_days(parts: DataFrame) -> DataFrame:
                  F.sum("dropped_late").cast("bigint").alias("dropped_late")))
 
 
+CLOSED_SCHEMA = "pay_day date, payments long, amount_sum decimal(18,2)"
+
+
+def _newly_closed(log: BatchLog) -> DataFrame:
+    """Totals of the days that have closed by now and aren't emitted yet; one row per day, whatever the payments."""
+    upto = log.read("progress", "loaded_upto timestamp").agg(F.max("loaded_upto")).first()[0]
+    close = utc_day_start(F.date_add("pay_day", 1)) + F.expr(f"INTERVAL {ON_TIME_HOURS} HOURS")
+    return (_merge_days(log.read("days", DAYS_SCHEMA)).where(close < F.lit(upto))
+            .join(log.read("closed", CLOSED_SCHEMA).select("pay_day"), "pay_day", "left_anti")
+            .select("pay_day", "payments", "amount_sum"))
+
+
+def closed_days(log: BatchLog) -> DataFrame:
+    """Every closed day with its final totals, as emitted."""
+    return log.read("closed", CLOSED_SCHEMA)
+
+
 def daily_payments_result(log: BatchLog) -> DataFrame:
     """Per-day totals merged from the batch log."""
     return _merge_days(log.read("days", DAYS_SCHEMA))
