@@ -14,4 +14,4 @@ The library is a set of Spark DataFrame functions:
 * ``jobs`` -- one function per job, taking ``(spark, source_dir)``.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

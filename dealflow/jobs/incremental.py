@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.plans import marts
-from dealflow.plans.incremental import IncrementalOrderMart, batch_days
+from dealflow.plans.incremental import IncrementalOrderMart, merge_pending
 from dealflow.schemas import DEAL_LINES, SHOP_ORDERS, SHOP_PAYMENTS
 from dealflow.sinks.tables import work_dir
 from dealflow.sources.extracts import Extracts
@@ -20,18 +20,10 @@ from dealflow.streaming.batches import stream_table
 
 
 def order_mart_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge every pending day batch into the stored order mart and return it.
-
-    Days are merged in order in two steps -- history up to the middle day, then the
-    rest -- the second standing for the runs that follow an earlier one.
-    """
+    """Merge every pending day batch into the stored order mart and return it."""
     ex = Extracts(spark, source_dir)
-    orders, payments = ex.orders, ex.payments
     store = IncrementalOrderMart(spark, work_dir(spark, "order_mart_incremental", source_dir))
-    days = batch_days(orders, payments)
-    middle = len(days) // 2
-    store.merge(orders, payments, days[:middle])
-    store.merge(orders, payments, days[middle:])
+    merge_pending(store, ex.orders, ex.payments)
     return store.mart()
 
 

@@ -71,12 +71,16 @@ def payment_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current row per order by update time, in a stored table keyed by order id."""
-    from dealflow.sinks.tables import KeyedTable, work_dir
+    """Current row per order by update time, in a stored table keyed by order id, in slices by month."""
+    from dealflow.plans.incremental import order_month
+    from dealflow.sinks.slices import SlicedTable
+    from dealflow.sinks.tables import work_dir
 
     orders = Extracts(spark, source_dir).orders
-    table = KeyedTable(spark, work_dir(spark, "order_latest_state", source_dir), keys=["order_id"], order_by=["updated_at"])
-    return table.merge(orders)
+    table = SlicedTable(spark, work_dir(spark, "order_latest_state", source_dir), "order_id", "updated_at", order_month())
+    table.merge(orders)
+    found = table.read()
+    return orders.limit(0) if found is None else found
 
 
 def customer_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -107,12 +107,16 @@ class VersionedTable:
     def committed_versions(self) -> list[int]:
         return [v for v in self._versions() if self._files.exists(f"{self._version_path(v)}/{_SUCCESS}")]
 
+    def latest_version(self) -> int | None:
+        return max(self.committed_versions(), default=None)
+
     def current_path(self) -> str | None:
-        committed = self.committed_versions()
-        return self._version_path(committed[-1]) if committed else None
+        version = self.latest_version()
+        return None if version is None else self._version_path(version)
 
-    def read(self) -> DataFrame | None:
-        path = self.current_path()
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The stored rows of a version, the newest by default; None if nothing is stored."""
+        path = self.current_path() if version is None else self._version_path(version)
         return self.spark.read.parquet(path) if path else None
 
     def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
