@@ -1,8 +1,10 @@
 """Conversations from quoting mails; all mails are made up for the test."""
 
+import random
+
 from pyspark.sql import functions as F
 
-from dealflow.llm.quotations import first_messages, levels, link_quotations
+from dealflow.llm.quotations import TELLING_WORDS, first_messages, levels, link_quotations
 
 
 def test_levels():
@@ -54,6 +56,69 @@ def test_deeper_quotes_link_when_the_answered_message_is_missing(spark):
     ]) == {2: 1, 3: 2, 4: 1, 5: 1}
 
 
+def test_few_words_link_only_with_their_context(spark):
+    long = "we could take the early train to the coast"
+    assert parents(spark, [
+        (1, "Rain today"), (2, "Thanks!\n> Rain today"), (3, "Snow in the hills"),
+        (4, "Sure\n> Thanks!\n>> Snow in the hills"),       # the answered mail is missing; another conversation has a "Thanks!"
+        (5, "Sure\n> Thanks!\n>> Fog at sea"),              # nothing of its conversation is left
+        (6, "Agreed"), (7, "Fine\n> Agreed\n>> Fog at sea"),  # without quotes of its own, it may be the one
+        (8, f"{long}\n> Rain today"), (9, f"Yes\n> {long}\n>> Rain [cut]"),
+        (10, "One.\n\nTwo.\n> Rain today"), (11, "Ah\n> Two.\n>> Rain today"), (12, "Ah\n> Two.\n>> Fog at sea"),
+    ]) == {2: 1, 4: 3, 7: 6, 8: 1, 9: 8, 10: 1, 11: 10}
+
+
+def plain_parents(rows):
+    """Every mail compared with every earlier one, by its texts instead of hashes."""
+    def parse(text):
+        texts, paragraphs, last = [], [], None
+        for level, line in levels(text):
+            words = line.split()
+            if words:
+                texts += [[] for _ in range(level + 1 - len(texts))]
+                texts[level] += words
+                if last == level:
+                    paragraphs[-1][1].extend(words)
+                else:
+                    paragraphs.append((level, list(words)))
+            last = level if words else None
+        return texts, paragraphs
+
+    mails, found = [(key, *parse(text)) for key, text in sorted(rows)], {}
+    for i, (key, texts, paragraphs) in enumerate(mails):
+        matches = []
+        for other, own, own_paragraphs in mails[:i]:
+            parts = [words for level, words in own_paragraphs if level == 0]
+            for level in range(1, len(texts)):
+                text, below, rest = texts[level], texts[level + 1:level + 2], texts[level:]
+                below = below if below != [[]] else []
+                long = len(text) >= TELLING_WORDS
+                matches += [(0, level, 0, other)] * (own == rest) + [(0, level, 1, other)] * (own[:len(rest)] == rest)
+                if text:
+                    matches += [(0, level, 2, other)] * (own[:1 + len(below)] == [text, *below])
+                    matches += [(0, level, 3, other)] * (long and own[:1] == [text]) + [(1, level, 3, other)] * (not long and own == [text])
+                for at, part in paragraphs:
+                    if at == level and part in parts:
+                        matches += [(0, level, 4, other)] * (not below or own[1:2] == below)
+                        matches += [(0, level, 5, other)] * (len(part) >= TELLING_WORDS)
+        if matches:
+            found[key] = min(matches)[-1]
+    return found
+
+
+def test_links_equal_those_of_all_pairs(spark):
+    draw = random.Random(5)
+    texts = ["yes", "no", "thanks", "a b c d e f g h i", "p q\n\nyes", "a b c d e f g h i\n\nno"]
+    rows = []
+    for key in range(300):
+        quoted = draw.choice(rows)[1] if rows and draw.random() < 0.8 else None
+        lines = [] if quoted is None else [f">{line}" for line in quoted.split("\n")]
+        lines = [line for line in lines if draw.random() > 0.1 and line.count(">") <= draw.choice([2, 4])]
+        rows.append((key, "\n".join([draw.choice(texts), *lines])))
+    expected = plain_parents(rows)
+    assert len(expected) > 150 and parents(spark, rows) == expected
+
+
 def test_long_conversations(spark):
     links = spark.range(1, 300).selectExpr("id", "case when id = 200 then 0 when id > 250 then 3 else id - 1 end as parent")
     found = {r.id: r.first for r in first_messages(links.where("id <> 100")).collect()}
